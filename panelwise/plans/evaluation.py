@@ -23,6 +23,7 @@ from panelwise.operators.spatial import morans_i as morans_i_of
 from panelwise.operators.spatial import morans_permutation_test as permutation_test
 from panelwise.operators.spatial import spatial_weights as weights_of
 from panelwise.plans.common import panel, split_panel
+from panelwise.plans.profile import histogram_sql as prof_histogram_sql
 from panelwise.plans.sql_common import CLEAN_PANEL_CTE, SPLIT_CTE
 from panelwise.sources.readers import read_table
 from panelwise.spec import MODEL_FEATURES, SEED, TARGET
@@ -159,6 +160,11 @@ def residual_histogram(spark: SparkSession, data_dir: str, bins: int = 45) -> Da
     return prof.histogram(test_predictions(spark, data_dir), "residual", bins)
 
 
+RESIDUAL_HISTOGRAM_SQL = f"""WITH {CLEAN_PANEL_CTE}, {SPLIT_CTE}, {PRED_CTE},
+tres AS (SELECT residual FROM pred WHERE split = 'test' AND prediction IS NOT NULL),
+{prof_histogram_sql('tres', 'residual')}"""
+
+
 def fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per fold: refit the baseline on the fold's train rows and score its test rows."""
     f = folds(spark, data_dir)
