@@ -45,10 +45,10 @@ def latest_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.latest_filings(read_table(spark, data_dir, "eviction_filings"))
 
 
-INGEST_EVICTION_FILINGS_SQL = """SELECT filing_id, arg_max(nta_code, ingested_at) AS nta_code,
-  arg_max(filed_at, ingested_at) AS filed_at, arg_max(residential, ingested_at) AS residential,
-  lower(trim(arg_max(filing_status, ingested_at))) AS filing_status,
-  arg_max(premises_address, ingested_at) AS premises_address, max(ingested_at) AS ingested_at
+INGEST_EVICTION_FILINGS_SQL = """SELECT filing_id, arg_max_null(nta_code, ingested_at) AS nta_code,
+  arg_max_null(filed_at, ingested_at) AS filed_at, arg_max_null(residential, ingested_at) AS residential,
+  lower(trim(arg_max_null(filing_status, ingested_at))) AS filing_status,
+  arg_max_null(premises_address, ingested_at) AS premises_address, max(ingested_at) AS ingested_at
 FROM eviction_filings GROUP BY filing_id"""
 
 LATEST_FILINGS_CTE = f"latest AS ({INGEST_EVICTION_FILINGS_SQL})"
@@ -122,7 +122,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str, days: int = 365) ->
     return out.withColumn("late_share", F.col("late") / F.col("filings"))
 
 
-LATE_ARRIVAL_REPORT_SQL = """WITH f AS (SELECT filing_id, arg_min(filed_at, ingested_at) AS filed_at,
+LATE_ARRIVAL_REPORT_SQL = """WITH f AS (SELECT filing_id, arg_min_null(filed_at, ingested_at) AS filed_at,
   min(ingested_at) AS ingested_at FROM eviction_filings GROUP BY filing_id)
 SELECT year(filed_at) AS year, count(DISTINCT filing_id) AS filings,
   count(*) FILTER (WHERE epoch_us(ingested_at) - epoch_us(filed_at) > 365 * 86400000000) AS late,
@@ -175,8 +175,8 @@ def latest_survey(spark: SparkSession, data_dir: str) -> DataFrame:
 def _survey_col(c: str) -> str:
     from panelwise.spec import DOLLAR_COLUMNS
 
-    x = f"arg_max({c}, released_at)"
-    cond = f"isnan({x}) OR isinf({x})" + (f" OR {x} < 0" if c in DOLLAR_COLUMNS else "")
+    x = f"arg_max_null({c}, released_at)"
+    cond = f"NOT isfinite({x})" + (f" OR {x} < 0" if c in DOLLAR_COLUMNS else "")
     return f"CASE WHEN {cond} THEN NULL ELSE {x} END AS {c}"
 
 
@@ -246,8 +246,8 @@ def survey_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SURVEY_REVISION_REPORT_SQL = """WITH d AS (SELECT DISTINCT * FROM tract_survey),
 p AS (SELECT tract_id, year, count(DISTINCT released_at) AS k,
-        arg_min(CASE WHEN median_hh_income < 0 THEN NULL ELSE median_hh_income END, released_at) AS f,
-        arg_max(CASE WHEN median_hh_income < 0 THEN NULL ELSE median_hh_income END, released_at) AS l
+        arg_min_null(CASE WHEN median_hh_income < 0 THEN NULL ELSE median_hh_income END, released_at) AS f,
+        arg_max_null(CASE WHEN median_hh_income < 0 THEN NULL ELSE median_hh_income END, released_at) AS l
       FROM d GROUP BY tract_id, year)
 SELECT year, count(DISTINCT tract_id) AS tracts, count(*) FILTER (WHERE k > 1) AS revised,
        avg(l - f) FILTER (WHERE k > 1) AS mean_income_change FROM p GROUP BY year"""

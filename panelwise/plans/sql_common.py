@@ -3,7 +3,7 @@
 from panelwise.spec import PANEL_COLUMNS, PANEL_DOUBLES
 
 _CLEAN_COLS = ",\n  ".join(
-    f"CASE WHEN isnan({c}) OR isinf({c}) THEN NULL ELSE {c} END AS {c}" if c in PANEL_DOUBLES
+    f"CASE WHEN NOT isfinite({c}) THEN NULL ELSE {c} END AS {c}" if c in PANEL_DOUBLES
     else c for c in PANEL_COLUMNS)
 
 CLEAN_PANEL_CTE = f"clean AS (SELECT DISTINCT\n  {_CLEAN_COLS}\nFROM nta_panel)"

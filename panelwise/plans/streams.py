@@ -18,8 +18,8 @@ def stream_eviction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                      "eviction_filings*.parquet")
 
 
-STREAM_EVICTION_COUNTS_SQL = """WITH latest AS (SELECT filing_id, arg_max(nta_code, ingested_at) AS nta_code,
-  arg_max(filed_at, ingested_at) AS filed_at, arg_max(residential, ingested_at) AS residential
+STREAM_EVICTION_COUNTS_SQL = """WITH latest AS (SELECT filing_id, arg_max_null(nta_code, ingested_at) AS nta_code,
+  arg_max_null(filed_at, ingested_at) AS filed_at, arg_max_null(residential, ingested_at) AS residential
   FROM eviction_filings GROUP BY filing_id)
 SELECT nta_code, CAST(date_trunc('month', filed_at) AS DATE) AS month, count(*) AS filings
 FROM latest WHERE residential GROUP BY 1, 2"""
