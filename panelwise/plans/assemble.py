@@ -20,7 +20,10 @@ def build_nta_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     survey = src.latest_survey(spark, data_dir)
     xw = src.crosswalk(spark, data_dir)
     joined = survey.join(xw.select("tract_id", "nta_code"), "tract_id")
-    both = lambda c: F.col(c).isNotNull() & F.col("population").isNotNull()
+
+    def both(c: str) -> F.Column:
+        return F.col(c).isNotNull() & F.col("population").isNotNull()
+
     measures = src.ROLLUP_MEASURES
     rolled = joined.groupBy("nta_code", "year").agg(
         F.sum("households").alias("_households"), F.sum("renter_households").alias("_renters"),
@@ -29,7 +32,7 @@ def build_nta_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     names = xw.groupBy("nta_code").agg(F.min("nta_name").alias("nta_name"),
                                        F.min("borough_name").alias("borough_name"))
     filings = src.latest_filings(spark, data_dir).where(
-        F.col("nta_code").isNotNull() & (F.col("residential") == True)).groupBy(  # noqa: E712
+        F.col("nta_code").isNotNull() & F.col("residential")).groupBy(
         "nta_code", F.year("filed_at").alias("year")).agg(F.count(F.lit(1)).alias("_filings"))
     citywide = src.citywide_rent_index(spark, data_dir).select("year", "zillow_rent_index")
     panel = (rolled.join(names, "nta_code", "left")

@@ -79,7 +79,7 @@ def hot_neighbourhood_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    counted = latest_filings(spark, data_dir).where(F.col("residential") == True)  # noqa: E712
+    counted = latest_filings(spark, data_dir).where(F.col("residential"))
     monthly = counted.groupBy("nta_code", F.trunc("filed_at", "month").cast("date").alias("month")).agg(
         F.count(F.lit(1)).alias("filings"))
     return monthly.withColumn("share", F.col("filings") / F.sum("filings").over(
