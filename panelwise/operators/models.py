@@ -20,7 +20,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
@@ -89,8 +89,10 @@ def fit_all(jobs: dict[str, Callable[[], object]], threads: int = 8) -> dict[str
     overlapping them keeps the executors busy (as CrossValidator's parallelism does)."""
     if len(jobs) <= 1 or threads <= 1:
         return {name: job() for name, job in jobs.items()}
+    session = SparkSession.getActiveSession()
+    wrap = inheritable_thread_target(session) if session is not None else inheritable_thread_target
     with ThreadPoolExecutor(max_workers=min(threads, len(jobs))) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(job)) for name, job in jobs.items()}
+        futures = {name: pool.submit(wrap(job)) for name, job in jobs.items()}
         return {name: f.result() for name, f in futures.items()}
 
 

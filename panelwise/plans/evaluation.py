@@ -355,14 +355,27 @@ def importance_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def importance_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overlap of the two top-ten sets, the rank correlation and a verdict."""
-    a, b = _top_sets(spark, data_dir)
-    counts = features_in_both(a, b).agg(F.count(F.lit(1)).alias("overlap")).select(
-        "overlap",
-        F.lit(features_only_in(a, b).count()).cast("long").alias("global_only"),
-        F.lit(features_only_in(b, a).count()).cast("long").alias("borough_only"))
-    rho = importance_rank_correlation(spark, data_dir).first()["rho"]
-    out = counts.withColumn("rho", F.lit(rho).cast("double"))
+    """Overlap of the two top-ten sets, the rank correlation and a verdict.
+
+    Both rankings come from one attribution table and meet in a single
+    aggregation, so the attributions are computed once.
+    """
+    attr = standin_attributions(spark, data_dir)
+    agreement = imp.ranking_agreement(
+        imp.feature_ranking(attr), imp.feature_ranking(attr.where(F.col("borough_name") == FOCUS_GROUP)), 10)
     verdict = F.when((F.col("rho") >= 0.85) & (F.col("overlap") >= 8), F.lit("consistent")).when(
         F.col("rho") >= 0.70, F.lit("moderate")).otherwise(F.lit("divergent"))
-    return out.withColumn("verdict", verdict)
+    return agreement.select("overlap", F.col("a_only").alias("global_only"),
+                            F.col("b_only").alias("borough_only"), "rho", verdict.alias("verdict"))
+
+
+IMPORTANCE_CONSISTENCY_SQL = f"""{_ATTR_PREFIX},
+r AS (SELECT corr(CAST(b.rank AS DOUBLE), CAST(g.rank AS DOUBLE)) AS rho
+      FROM g JOIN bi b ON b.feature = g.feature AND b.borough_name = 'Bronx'),
+c AS (SELECT (SELECT count(*) FROM (SELECT feature FROM sa INTERSECT SELECT feature FROM sb)) AS overlap,
+             (SELECT count(*) FROM (SELECT feature FROM sa EXCEPT SELECT feature FROM sb)) AS global_only,
+             (SELECT count(*) FROM (SELECT feature FROM sb EXCEPT SELECT feature FROM sa)) AS borough_only)
+SELECT overlap, global_only, borough_only, rho,
+  CASE WHEN rho >= 0.85 AND overlap >= 8 THEN 'consistent' WHEN rho >= 0.70 THEN 'moderate'
+       ELSE 'divergent' END AS verdict
+FROM c, r"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import threading
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.feature import VectorSlicer
 from pyspark import StorageLevel
@@ -68,10 +69,13 @@ def _medians(rows: DataFrame, features: list[str]) -> dict[str, float]:
     return {r["feature"]: r["m"] for r in exact_median(cells, "value", ["feature"], "m", None).collect()}
 
 
-def _scaler(rows: DataFrame, features: list[str]) -> dict[str, tuple[float, float]]:
-    stats = rows.agg(*[e for f in features for e in (F.avg(f"f_{f}").alias(f"m_{f}"),
-                                                     F.stddev_pop(f"f_{f}").alias(f"s_{f}"))]).first()
-    return {f: (stats[f"m_{f}"], stats[f"s_{f}"] if stats[f"s_{f}"] else 1.0) for f in features}
+def _scaler(rows: DataFrame, features: list[str]) -> tuple[dict[str, tuple[float, float]], float]:
+    """Per-feature mean and population std (1 for a constant), and the label's std, in one pass."""
+    stats = rows.agg(F.stddev_pop("label").alias("_label"), *[
+        e for f in features for e in (F.avg(f"f_{f}").alias(f"m_{f}"),
+                                      F.stddev_pop(f"f_{f}").alias(f"s_{f}"))]).first()
+    scaler = {f: (stats[f"m_{f}"], stats[f"s_{f}"] if stats[f"s_{f}"] else 1.0) for f in features}
+    return scaler, stats["_label"] or 1.0
 
 
 def vectors(filled: DataFrame, features: list[str], scaler: dict[str, tuple[float, float]]) -> DataFrame:
@@ -92,8 +96,7 @@ def build_frame(rows: DataFrame, fit_rows: F.Column, scale_rows: F.Column,
     filled = rows.select(*KEYS, "split", "borough_name", F.col(TARGET).alias("label"),
                          *[F.coalesce(F.col(f).cast("double"), F.lit(medians[f])).alias(f"f_{f}")
                            for f in usable])
-    scaler = _scaler(filled.where(scale_rows), usable)
-    label_std = filled.where(scale_rows).agg(F.stddev_pop("label")).first()[0] or 1.0
+    scaler, label_std = _scaler(filled.where(scale_rows), usable)
     vec = vectors(filled, usable, scaler)
     n = vec.count()
     frame = vec.repartition(_partitions(spark, n)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -133,16 +136,31 @@ def _scored(model, frame: DataFrame) -> DataFrame:
                                          F.col("label").alias("actual"), "prediction")
 
 
+def _metrics_by(scored: dict, part: F.Column) -> dict:
+    """Metrics of several scored frames in one job: {(name, part value): row}.
+
+    The frames are stacked with their name and grouped by (name, part), so every
+    model and split is scored by one aggregation with a row per group.
+    """
+    stacked = reduce(DataFrame.unionByName, [
+        df.select(F.lit(str(key)).alias("_name"), part.alias("_part"), "actual", "prediction")
+        for key, df in scored.items()])
+    rows = met.regression_metrics(stacked, by=["_name", "_part"]).collect()
+    names = {str(key): key for key in scored}
+    return {(names[r["_name"]], r["_part"]): r for r in rows}
+
+
 def evaluation(spark: SparkSession, data_dir: str) -> list[dict]:
     def build():
         mf = model_frame(spark, data_dir)
+        models = fitted_models(spark, data_dir)
+        m = _metrics_by({name: _scored(model, mf.frame) for name, model in models.items()},
+                        F.col("split") == "test")
         out = []
-        for name, model in fitted_models(spark, data_dir).items():
-            scored = _scored(model, mf.frame)
-            tr = met.regression_metrics(scored.where(F.col("split") != "test")).first()
-            te = met.regression_metrics(scored.where(F.col("split") == "test")).first()
-            out.append(dict(model=name, train_r2=tr["r2"], test_r2=te["r2"], rmse=te["rmse"],
-                            mae=te["mae"]))
+        for name in models:
+            tr, te = m.get((name, False)), m.get((name, True))
+            out.append(dict(model=name, train_r2=tr["r2"] if tr else None, test_r2=te["r2"] if te else None,
+                            rmse=te["rmse"] if te else None, mae=te["mae"] if te else None))
         return out
     return _memo(spark, data_dir, "evaluation", build)
 
@@ -241,11 +259,12 @@ def cv_scores(spark: SparkSession, data_dir: str, k: int = 5) -> list[dict]:
             for name in MODELS:
                 jobs[(name, fold)] = (lambda n=name, m=mf, t=train: estimator(n, m, cv=True).fit(t))
         fits = mdl.fit_all(jobs)
+        m = _metrics_by({(name, fold): _scored(model, frames[fold].frame.where(F.col("split") == "test"))
+                         for (name, fold), model in fits.items()}, F.lit(True))
         out = []
-        for (name, fold), model in fits.items():
-            test = frames[fold].frame.where(F.col("split") == "test")
-            m = met.regression_metrics(_scored(model, test)).first()
-            out.append(dict(model=name, fold=fold, r2=m["r2"], rmse=m["rmse"]))
+        for name, fold in fits:
+            r = m.get(((name, fold), True))
+            out.append(dict(model=name, fold=fold, r2=r["r2"] if r else None, rmse=r["rmse"] if r else None))
         for mf in frames.values():
             mf.frame.unpersist()
         fold_rows.unpersist()
