@@ -28,8 +28,9 @@ from panelwise.operators.forecast import project_features
 from panelwise.operators.profile import group_medians
 from panelwise.operators.quantiles import exact_median
 from panelwise.plans.common import lookup_dict, panel, split_panel
+from panelwise.plans.profile import median_history
 from panelwise.sources.readers import read_table
-from panelwise.spec import FORECAST_HORIZON, LAST_YEAR, MODEL_FEATURES, TARGET
+from panelwise.spec import FIRST_YEAR, FORECAST_HORIZON, LAST_YEAR, MODEL_FEATURES, TARGET, VALIDATION_YEAR
 
 KEYS = ["nta_code", "year"]
 LINEAR = "elastic_net"
@@ -340,3 +341,63 @@ def forecast_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     vec = vectors(filled, mf.features, mf.scaler).withColumnRenamed("_year", "year")
     return model.transform(vec).select("borough_name", "year",
                                        F.round("prediction", 4).alias("forecast"))
+
+
+# --- rolling-origin backtest of the scenario forecast --------------------------------------------
+
+def scenario_forecasts(spark: SparkSession, data_dir: str, origins: list[int],
+                       horizon: int = FORECAST_HORIZON) -> DataFrame:
+    """The forecast method run from several origin years at once.
+
+    For every borough and origin year the seed is that year's median of each
+    model input on the unimputed panel; it is rolled forward ``horizon`` years
+    under the growth scenario (pandemic flag 0, as the method assumes) and
+    scored with the best model. One exact-median job covers every
+    (borough, origin) seed, and every origin is projected and scored in the
+    same plan: the work grows with boroughs x origins, not with a driver loop.
+    """
+    mf = model_frame(spark, data_dir)
+    model = fitted_models(spark, data_dir)[best_model_name(spark, data_dir)]
+    rows = panel(spark, data_dir).where(F.col("year").isin(origins) & F.col("borough_name").isNotNull())
+    rows = rows.select("*", *[fn().alias(n) for n, fn in DERIVED_EXPRESSIONS.items()])
+    seed_cols = [f for f in mf.features if f not in ("year", "covid_year")]
+    seed = group_medians(rows.withColumn("borough_code", F.col("borough_code").cast("double")),
+                         seed_cols, ["borough_name", "year"], None).withColumnRenamed("year", "origin")
+    growth = lookup_dict(spark, data_dir, "growth_scenario", "column_name", "factor")
+    lags = lookup_dict(spark, data_dir, "lag_pairs", "lag_column", "source_column")
+    projected = project_features(seed, "borough_name", growth, lags, "origin", horizon,
+                                 constants={"covid_year": 0}, step="horizon")
+    filled = projected.select("borough_name", "origin", "horizon", F.col("year").alias("_year"), *[
+        F.coalesce(F.col(f).cast("double"), F.lit(mf.medians[f])).alias(f"f_{f}") for f in mf.features])
+    vec = vectors(filled, mf.features, mf.scaler).withColumnRenamed("_year", "year")
+    return model.transform(vec).select("borough_name", "origin", "horizon", "year",
+                                       F.col("prediction").alias("forecast"))
+
+
+def panel_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rolling-origin backtest: forecasts from every origin year against the actual medians.
+
+    Origins run from the first panel year to the year before the last, so
+    every origin has at least one year to score. The actual is the borough's
+    median target in the forecast year; years without one drop out.
+    ``in_sample`` marks forecast years whose rows the model was fitted on
+    (train and validation years), where the error flatters the method.
+    """
+    forecasts = scenario_forecasts(spark, data_dir, list(range(FIRST_YEAR, LAST_YEAR)))
+    actual = median_history(spark, data_dir).select("borough_name", "year", F.col("median").alias("actual"))
+    out = forecasts.join(actual, ["borough_name", "year"])
+    return out.select("borough_name", "origin", "horizon", "year", "forecast", "actual",
+                      (F.col("forecast") - F.col("actual")).alias("error"),
+                      (F.col("year") <= VALIDATION_YEAR).alias("in_sample"))
+
+
+def backtest_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast error of the backtest per horizon, in and out of the fitted years.
+
+    n, mean error (bias), mean absolute error and root mean squared error,
+    one aggregation over the backtest rows.
+    """
+    bt = panel_backtest(spark, data_dir)
+    return bt.groupBy("horizon", "in_sample").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("error").alias("bias"),
+        F.avg(F.abs("error")).alias("mae"), F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"))

@@ -56,3 +56,33 @@ def test_consistency_matches_its_parts(spark, small_dir):
     assert got["rho"] == pytest.approx(rho, abs=1e-12)
     want = ("consistent" if rho >= 0.85 and shared >= 8 else "moderate" if rho >= 0.70 else "divergent")
     assert got["verdict"] == want
+
+
+def test_backtest_from_the_last_year_is_the_forecast(spark, small_dir):
+    got = modeling.scenario_forecasts(spark, small_dir, [2022]).toPandas()
+    want = modeling.forecast_burden(spark, small_dir).toPandas()
+    merged = got.merge(want, on=["borough_name", "year"], suffixes=("", "_want"), how="outer")
+    assert len(merged) == len(want) == len(got) and merged.forecast.notna().all()
+    assert (merged.year == merged.origin + merged.horizon).all()
+    assert np.allclose(merged.forecast.round(4), merged.forecast_want, atol=1e-12)
+
+
+def test_backtest_rows_and_accuracy(spark, small_dir):
+    from panelwise.plans import profile
+
+    bt = modeling.panel_backtest(spark, small_dir).toPandas()
+    hist = profile.median_history(spark, small_dir).toPandas()
+    assert len(bt) and (bt.origin < 2022).all() and bt.horizon.between(1, 3).all()
+    assert (bt.year == bt.origin + bt.horizon).all()
+    check = bt.merge(hist, on=["borough_name", "year"])
+    assert len(check) == len(bt) and np.allclose(check.actual, check["median"])
+    assert np.allclose(bt.error, bt.forecast - bt.actual)
+    assert (bt.in_sample == (bt.year <= 2020)).all()
+    acc = modeling.backtest_accuracy(spark, small_dir).toPandas().set_index(["horizon", "in_sample"])
+    for (h, ins), g in bt.groupby(["horizon", "in_sample"]):
+        row = acc.loc[(h, ins)]
+        assert row.n == len(g)
+        assert row.bias == pytest.approx(g.error.mean(), abs=1e-12)
+        assert row.mae == pytest.approx(g.error.abs().mean(), abs=1e-12)
+        assert row.rmse == pytest.approx(math.sqrt((g.error ** 2).mean()), abs=1e-12)
+    assert len(acc) == bt.groupby(["horizon", "in_sample"]).ngroups
