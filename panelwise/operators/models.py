@@ -87,6 +87,14 @@ def boosted_trees(preset: str = "balanced", rounds: int = 50, rate: float = 0.1,
 def fit_all(jobs: dict[str, Callable[[], object]], threads: int = 8) -> dict[str, object]:
     """Run independent fits concurrently: each fit is many small Spark jobs, so
     overlapping them keeps the executors busy (as CrossValidator's parallelism does)."""
+    return run_concurrently(jobs, threads)
+
+
+def run_concurrently(jobs: dict, threads: int = 8) -> dict:
+    """Run independent driver-side callables (each submitting Spark jobs) from a thread pool.
+
+    Results come back under the same keys; an exception in any job is raised.
+    """
     if len(jobs) <= 1 or threads <= 1:
         return {name: job() for name, job in jobs.items()}
     session = SparkSession.getActiveSession()

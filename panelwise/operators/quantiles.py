@@ -2,19 +2,27 @@
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, which fails when one group holds a third of a huge table.
-This operator selects the exact order statistics in two bounded passes:
+This operator selects the exact order statistics in bounded steps:
 
 1. per group, the count n and an approximate bracket [lo, hi] around each
    target rank from ``percentile_approx`` (a bounded sketch, merged map-side);
 2. per group, the number of values below lo and the distinct values inside
-   [lo, hi] with their counts (again merged map-side), and a running sum over
-   those few values locates the exact ranks.
-
-The bracket is wide enough for the sketch's rank-error guarantee; groups
-small enough to fit comfortably take the whole range as bracket. If a bracket
-ever misses its rank the query fails loudly instead of returning a wrong value.
-The result equals the interpolated quantile at position p*(n-1) of the sorted
-values, so the median of an even count is the mean of the two middle values.
+   [lo, hi] with their counts (again merged map-side, spread over tasks by
+   value);
+3. the bracket is cut into ``buckets`` equal-width buckets; a running sum over
+   the bucket counts (at most ``buckets`` + 1 rows per group and quantile)
+   finds the bucket holding each target rank;
+4. a running sum over the distinct values of those buckets only locates the
+   exact ranks.
+
+So no task sorts more than one bucket's values, about a ``buckets``-th of
+the bracket, which itself is about 6 / ``accuracy`` of the group. The bracket
+is wide enough for the sketch's rank-error guarantee; groups small enough to
+fit comfortably take the whole range as bracket (one bucket). If a bracket
+ever misses its rank the query fails loudly instead of returning a wrong
+value. The result equals the interpolated quantile at position p*(n-1) of the
+sorted values, so the median of an even count is the mean of the two middle
+values.
 """
 
 from __future__ import annotations
@@ -25,15 +33,60 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 ACCURACY = 10_000
+BUCKETS = 4_096
+MAX_SORTED = 2_000_000
 _INF = float("inf")
 
 
+def _within(rank: str, start: str, stop: F.Column) -> F.Column:
+    """The 0-based ``rank`` falls in the run of positions [start, stop)."""
+    return (F.col(start) <= F.col(rank)) & (F.col(rank) < stop)
+
+
+def _rank(counted: DataFrame, keys: list[str]) -> DataFrame:
+    """Running count over a whole bracket per (group, quantile), below-bracket values first."""
+    w = Window.partitionBy(*keys).orderBy(F.col("_val").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return counted.withColumn("_cum", F.sum("count").over(w)).withColumn(
+        "_before", F.col("_cum") - F.col("count"))
+
+
+def _rank_by_bucket(counted: DataFrame, bounds: DataFrame, keys: list[str], buckets: int) -> DataFrame:
+    """Running count inside the buckets that hold a target rank, offset by earlier buckets."""
+    lo, hi = F.col("_lo"), F.col("_hi")
+    one_bucket = (lo == F.lit(-_INF)) | (hi == F.lit(_INF)) | (hi <= lo)
+    bucket = F.when(F.col("_val").isNull(), F.lit(-1)).when(one_bucket, F.lit(0)).otherwise(
+        F.least(F.floor((F.col("_val") - lo) / (hi - lo) * F.lit(buckets)), F.lit(buckets - 1))
+    ).cast("int")
+    bucketed = counted.join(bounds.select(*keys, "_lo", "_hi"), keys).select(
+        *keys, "_val", "count", bucket.alias("_bk"))
+
+    # Running count before each bucket: at most buckets + 1 rows per (group, quantile).
+    per_bucket = bucketed.groupBy(*keys, "_bk").agg(F.sum("count").alias("_bc"))
+    wb = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.withColumn("_bb", F.coalesce(F.sum("_bc").over(wb), F.lit(0)))
+    targets = per_bucket.join(bounds.select(*keys, "_klo", "_khi"), keys).where(
+        (F.col("_bk") >= 0) & (_within("_klo", "_bb", F.col("_bb") + F.col("_bc"))
+                               | _within("_khi", "_bb", F.col("_bb") + F.col("_bc")))).select(
+        *keys, "_bk", "_bb")
+
+    # Exact ranks inside the target buckets only.
+    wv = Window.partitionBy(*keys, "_bk").orderBy("_val").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = bucketed.join(targets, keys + ["_bk"]).withColumn(
+        "_cum", F.col("_bb") + F.sum("count").over(wv)).withColumn("_before", F.col("_cum") - F.col("count"))
+    return ranked
+
+
 def exact_quantiles(df: DataFrame, value: str, by: Sequence[str], probs: Sequence[float],
                     names: Sequence[str] | None = None, count_name: str | None = "n",
-                    accuracy: int = ACCURACY) -> DataFrame:
+                    accuracy: int = ACCURACY, buckets: int = BUCKETS,
+                    max_sorted: int = MAX_SORTED) -> DataFrame:
     """One row per group of ``by`` with the exact quantile of ``value`` at each prob.
 
-    NULL values are ignored; groups without any value are absent.
+    NULL values are ignored; groups without any value are absent. The bucket
+    step runs only when the largest group's bracket could exceed ``max_sorted``
+    values; below that one task ranks a whole bracket, which is then bounded.
     """
     by = list(by)
     probs = [float(p) for p in probs]
@@ -47,60 +100,61 @@ def exact_quantiles(df: DataFrame, value: str, by: Sequence[str], probs: Sequenc
     bracket_probs = []
     for p in probs:
         bracket_probs += [max(0.0, p - margin), min(1.0, p + margin)]
-    bounds = base.groupBy(*by).agg(
+    sketch = base.groupBy(*by).agg(
         F.count("_v").alias("_n"),
         F.percentile_approx("_v", bracket_probs, accuracy).alias("_b"))
-    cols = [F.col(c) for c in by] + [F.col("_n")]
+    # One row per (group, quantile): the bracket and the two ranks to find.
+    per_q = []
     for i, p in enumerate(probs):
         pos = F.lit(p) * (F.col("_n") - 1)
-        cols += [
-            F.when(F.col("_n") <= small, F.lit(-_INF)).otherwise(F.col("_b")[2 * i]).alias(f"_lo{i}"),
-            F.when(F.col("_n") <= small, F.lit(_INF)).otherwise(F.col("_b")[2 * i + 1]).alias(f"_hi{i}"),
-            F.floor(pos).cast("long").alias(f"_klo{i}"),
-            F.ceil(pos).cast("long").alias(f"_khi{i}"),
-            (pos - F.floor(pos)).alias(f"_frac{i}"),
-        ]
-    bounds = bounds.select(*cols)
-
-    # Each value contributes, per quantile, either to the "below" count (key NULL)
-    # or as itself when inside the bracket; values above the bracket drop out.
-    joined = base.join(bounds.select(*by, *[f"_{k}{i}" for i in range(len(probs))
-                                             for k in ("lo", "hi")]), by)
-    tags = F.array(*[
-        F.when(F.col("_v") < F.col(f"_lo{i}"), F.struct(F.lit(i).alias("i"), F.lit(None).cast("double").alias("v")))
-         .when(F.col("_v") <= F.col(f"_hi{i}"), F.struct(F.lit(i).alias("i"), F.col("_v").alias("v")))
-        for i in range(len(probs))])
-    tagged = joined.select(*by, F.explode(tags).alias("_t")).where(F.col("_t").isNotNull())
-    counted = tagged.groupBy(*by, F.col("_t.i").alias("_i"), F.col("_t.v").alias("_val")).count()
-
-    w = Window.partitionBy(*by, "_i").orderBy(F.col("_val").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumn("_cum", F.sum("count").over(w)).withColumn(
-        "_before", F.col("_cum") - F.col("count"))
-    ranked = ranked.join(bounds, by)
+        per_q.append(F.struct(
+            F.lit(i).alias("_i"),
+            F.when(F.col("_n") <= small, F.lit(-_INF)).otherwise(F.col("_b")[2 * i]).alias("_lo"),
+            F.when(F.col("_n") <= small, F.lit(_INF)).otherwise(F.col("_b")[2 * i + 1]).alias("_hi"),
+            F.floor(pos).cast("long").alias("_klo"),
+            F.ceil(pos).cast("long").alias("_khi")))
+    # The sketch table has one row per group and quantile; it is kept so that the
+    # size check below and the plan that follows read it once.
+    bounds = sketch.select(*by, "_n", F.inline(F.array(*per_q))).persist()
+    keys = by + ["_i"]
+    largest = bounds.agg(F.max("_n")).first()[0] or 0
+    widest = largest if largest <= small else 2 * margin * largest
+
+    # Each value contributes, per quantile, to the "below" count (value NULL) or as
+    # itself when inside the bracket; values above the bracket drop out.
+    joined = base.join(bounds.select(*keys, "_lo", "_hi"), by)
+    tagged = joined.where(F.col("_v") <= F.col("_hi")).select(
+        *keys, F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_val"))
+    counted = tagged.groupBy(*keys, "_val").count()
+
+    if widest <= max_sorted:
+        ranked = _rank(counted, keys)
+    else:
+        ranked = _rank_by_bucket(counted, bounds, keys, buckets)
+    ranked = ranked.join(bounds.select(*keys, "_klo", "_khi"), keys)
     pick = []
     for i in range(len(probs)):
         here = F.col("_i") == i
-        inside = F.col("_val").isNotNull()
-        pick += [
-            F.max(F.when(here & ~inside, F.col("count"))).alias(f"_below{i}"),
-            F.max(F.when(here & inside & (F.col("_before") <= F.col(f"_klo{i}"))
-                         & (F.col(f"_klo{i}") < F.col("_cum")), F.col("_val"))).alias(f"_a{i}"),
-            F.max(F.when(here & inside & (F.col("_before") <= F.col(f"_khi{i}"))
-                         & (F.col(f"_khi{i}") < F.col("_cum")), F.col("_val"))).alias(f"_b{i}"),
-            F.first(F.col(f"_frac{i}")).alias(f"_frac{i}"),
-        ]
-    picked = ranked.groupBy(*by).agg(F.first("_n").alias("_n"), *pick)
+        pick += [F.max(F.when(here & _within("_klo", "_before", F.col("_cum")), F.col("_val"))).alias(f"_a{i}"),
+                 F.max(F.when(here & _within("_khi", "_before", F.col("_cum")), F.col("_val"))).alias(f"_z{i}")]
+    found = ranked.groupBy(*by).agg(*pick)
+    # Every group once (its first quantile's row), so a group whose ranks were all
+    # missed still reaches the check below instead of vanishing.
+    groups = bounds.where(F.col("_i") == 0).select(*by, "_n")
+    picked = groups.join(found, by, "left")
+
+    # A quantile whose bracket missed its rank fails the query.
     out = [F.col(c) for c in by]
     if count_name:
         out.append(F.col("_n").alias(count_name))
-    for i, name in enumerate(names):
-        a, b, frac = F.col(f"_a{i}"), F.col(f"_b{i}"), F.col(f"_frac{i}")
-        missed = a.isNull() | b.isNull()
-        val = F.when(frac == 0, a).otherwise(a + (b - a) * frac)
-        out.append(F.when(missed, F.raise_error(F.lit(
-            "quantile bracket missed its rank; raise the accuracy"))).otherwise(val)
-            .cast("double").alias(name))
+    for i, (p, name) in enumerate(zip(probs, names)):
+        pos = F.lit(p) * (F.col("_n") - 1)
+        frac = pos - F.floor(pos)
+        a, z = F.col(f"_a{i}"), F.col(f"_z{i}")
+        val = F.when(a.isNull() | z.isNull(), F.raise_error(F.lit(
+            "quantile bracket missed its rank; raise the accuracy"))).otherwise(
+            F.when(frac == 0, a).otherwise(a + (z - a) * frac))
+        out.append(val.cast("double").alias(name))
     return picked.select(*out)
 
 

@@ -309,3 +309,68 @@ SELECT zip_code, min(CAST(date_trunc('month', observed_at) AS DATE)) FILTER (WHE
   count(DISTINCT date_trunc('month', observed_at)) AS months,
   count(DISTINCT date_trunc('month', observed_at)) FILTER (WHERE zori IS NOT NULL) AS valued
 FROM r GROUP BY zip_code"""
+
+
+# --- filings relative to renter households -------------------------------------------------
+
+def filings_per_renter_household(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Residential filings per renter household for every surveyed neighbourhood-year.
+
+    Renter households are summed over the neighbourhood's mapped tracts from the
+    latest survey release; filings count the latest version of each residential
+    filing. Both sides are aggregated to (nta_code, year) before they meet, so the
+    busy neighbourhood's filings collapse map-side. A year without filings counts
+    0; the rate is NULL where no renter household is known.
+    """
+    xw = crosswalk(spark, data_dir).select("tract_id", "nta_code")
+    renters = latest_survey(spark, data_dir).join(xw, "tract_id").groupBy("nta_code", "year").agg(
+        F.sum("renter_households").alias("renter_households"))
+    filings = latest_filings(spark, data_dir).where(
+        F.col("nta_code").isNotNull() & F.col("residential")).groupBy(
+        "nta_code", F.year("filed_at").alias("year")).agg(F.count(F.lit(1)).alias("_filings"))
+    out = renters.join(filings, ["nta_code", "year"], "left")
+    n = F.coalesce(F.col("_filings"), F.lit(0))
+    return out.select("nta_code", "year", n.cast("long").alias("residential_filings"), "renter_households",
+                      F.try_divide(n.cast("double"), F.when(F.col("renter_households") > 0,
+                                                            F.col("renter_households"))).alias("filing_rate"))
+
+
+def filing_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per borough: the pooled yearly filing rate and its least-squares change per year.
+
+    The yearly rate is all residential filings over all renter households of
+    the borough's neighbourhoods that have renters; the trend is the slope of
+    that rate on the year, with the first and last year's rate beside it.
+    """
+    rates = filings_per_renter_household(spark, data_dir).where(F.col("renter_households") > 0)
+    boroughs = crosswalk(spark, data_dir).groupBy("nta_code").agg(F.min("borough_name").alias("borough_name"))
+    yearly = rates.join(boroughs, "nta_code").where(F.col("borough_name").isNotNull()).groupBy(
+        "borough_name", "year").agg(
+        (F.sum("residential_filings") / F.sum("renter_households")).alias("rate"))
+    return yearly.groupBy("borough_name").agg(
+        F.count(F.lit(1)).alias("n_years"), F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        F.min_by("rate", "year").alias("first_rate"), F.max_by("rate", "year").alias("last_rate"),
+        F.regr_slope("rate", "year").alias("slope_per_year"))
+
+
+_RENTER_RATES_CTE = f"""{LATEST_FILINGS_CTE},
+s AS ({INGEST_TRACT_SURVEY_SQL}),
+x AS (SELECT tract_id, nta_code FROM tract_crosswalk WHERE nta_code IS NOT NULL),
+r AS (SELECT nta_code, year, sum(renter_households) AS renter_households FROM s JOIN x ON s.tract_id = x.tract_id
+      GROUP BY nta_code, year),
+f AS (SELECT nta_code, year(filed_at) AS year, count(*) AS n FROM latest WHERE nta_code IS NOT NULL AND residential
+      GROUP BY 1, 2),
+rates AS (SELECT r.nta_code, r.year, coalesce(f.n, 0) AS residential_filings, r.renter_households,
+            CASE WHEN r.renter_households > 0 THEN coalesce(f.n, 0) / r.renter_households END AS filing_rate
+          FROM r LEFT JOIN f ON r.nta_code = f.nta_code AND r.year = f.year)"""
+
+FILINGS_PER_RENTER_HOUSEHOLD_SQL = f"WITH {_RENTER_RATES_CTE} SELECT * FROM rates"
+
+FILING_RATE_TREND_SQL = f"""WITH {_RENTER_RATES_CTE},
+b AS (SELECT nta_code, min(borough_name) AS borough_name FROM ({CLEAN_CROSSWALK_SQL}) GROUP BY nta_code),
+y AS (SELECT borough_name, year, sum(residential_filings) / sum(renter_households) AS rate
+      FROM rates JOIN b ON rates.nta_code = b.nta_code
+      WHERE renter_households > 0 AND borough_name IS NOT NULL GROUP BY borough_name, year)
+SELECT borough_name, count(*) AS n_years, min(year) AS first_year, max(year) AS last_year,
+  arg_min(rate, year) AS first_rate, arg_max(rate, year) AS last_rate, regr_slope(rate, year) AS slope_per_year
+FROM y GROUP BY borough_name"""

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelwise.operators.models import run_concurrently
 from panelwise.plans import evaluation as ev
 from panelwise.plans import forecasting as fc
 from panelwise.plans import modeling as md
@@ -61,17 +62,22 @@ MODEL_TABLES: dict[str, Job] = {
     "forecast_burden": md.forecast_burden,
     "score_panel": md.score_panel,
     "morans_permutation_test": ev.morans_permutation_test,
+    "panel_backtest": md.panel_backtest,
+    "backtest_accuracy": md.backtest_accuracy,
 }
 
 
 def write_tables(spark: SparkSession, data_dir: str, out_dir: str,
                  tables: dict[str, Job]) -> DataFrame:
     """Write each table to ``out_dir/<name>`` as a new version; report read-back row counts."""
-    rows = []
-    for name, job in tables.items():
+    def write(name: str, job: Job) -> int:
         path = os.path.join(out_dir, name)
         commit_version(job(spark, data_dir), path)
-        rows.append((name, read_current(spark, path).count()))
+        return read_current(spark, path).count()
+
+    # Tables are independent, so their jobs overlap; each still commits atomically.
+    counts = run_concurrently({name: (lambda n=name, j=job: write(n, j)) for name, job in tables.items()})
+    rows = [(name, counts[name]) for name in tables]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
