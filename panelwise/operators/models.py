@@ -97,8 +97,9 @@ def run_concurrently(jobs: dict, threads: int = 8) -> dict:
     """
     if len(jobs) <= 1 or threads <= 1:
         return {name: job() for name, job in jobs.items()}
-    session = SparkSession.getActiveSession()
-    wrap = inheritable_thread_target(session) if session is not None else inheritable_thread_target
+    # A worker thread of an outer pool has no active session; the running one is reused.
+    session = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+    wrap = inheritable_thread_target(session)
     with ThreadPoolExecutor(max_workers=min(threads, len(jobs))) as pool:
         futures = {name: pool.submit(wrap(job)) for name, job in jobs.items()}
         return {name: f.result() for name, f in futures.items()}
