@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelwise.functions.stats import adjust_skewness, ols_intercept, ols_slope, pearson, skewness_g1
+from panelwise.operators.comoments import pairwise_correlation
 from panelwise.operators.quantiles import exact_medians_wide, exact_quantiles
 
 
@@ -218,22 +219,11 @@ def value_grid(df: DataFrame, x: str, fit: DataFrame, points: int = 200,
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r with pairwise deletion for every pair in the strict lower triangle.
 
-    Each row emits one (pair, x, y) entry per pair where both are present; the
-    co-moments per pair are merged map-side, so the shuffle holds one partial
-    state per pair and partition whatever the row count.
+    Co-moments of all pairs are computed per task and merged by pair
+    (``operators/comoments.py``), so the shuffle holds one partial state per
+    pair and task whatever the row count.
     """
-    cols = list(cols)
-    pairs = [(cols[i], cols[j]) for i in range(len(cols)) for j in range(i)]
-    entries = df.select(F.inline(F.array(*[
-        F.struct(F.lit(k).alias("_k"), F.col(a).cast("double").alias("_y"),
-                 F.col(b).cast("double").alias("_x"))
-        for k, (a, b) in enumerate(pairs)]))).where(F.col("_x").isNotNull() & F.col("_y").isNotNull())
-    stats = entries.groupBy("_k").agg(F.regr_count("_y", "_x").alias("n"),
-                                      pearson("_y", "_x").alias("r"))
-    names = df.sparkSession.createDataFrame(
-        [(k, a, b) for k, (a, b) in enumerate(pairs)], "_k int, col_a string, col_b string")
-    return names.join(stats, "_k", "left").select(
-        "col_a", "col_b", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "r")
+    return pairwise_correlation(df, cols)
 
 
 def group_medians(df: DataFrame, cols: Sequence[str], by: Sequence[str],
