@@ -50,22 +50,23 @@ def null_profile(df: DataFrame, top: int | None = None) -> DataFrame:
 
 
 def describe(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """n, missing, mean, median, sample std, min, max and both skewness forms per column."""
+    """n, missing, mean, median, sample std, min, max and both skewness forms per column.
+
+    The columns are unpivoted into (column_name, value) cells once; the moments
+    are then one aggregation grouped by column (a handful of aggregates, merged
+    map-side) and the medians one exact-quantile job over the same cells.
+    """
     cols = list(cols)
-    moments = df.agg(*[e for i, c in enumerate(cols) for e in (
-        F.count(c).alias(f"n{i}"), F.count_if(F.col(c).isNull()).alias(f"m{i}"),
-        F.avg(c).alias(f"a{i}"), F.stddev_samp(c).alias(f"s{i}"),
-        F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}"), skewness_g1(c).alias(f"g{i}"))])
-    long = moments.select(F.inline(F.array(*[F.struct(
-        F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n"), F.col(f"m{i}").alias("missing"),
-        F.col(f"a{i}").alias("mean"), F.col(f"s{i}").alias("std"), F.col(f"lo{i}").alias("min"),
-        F.col(f"hi{i}").alias("max"), F.col(f"g{i}").alias("skewness"))
-        for i, c in enumerate(cols)])))
-    long_values = df.select(F.inline(F.array(*[
+    cells = df.select(F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("_value"))
         for c in cols])))
-    medians = exact_quantiles(long_values, "_value", ["column_name"], [0.5], ["median"], None)
-    out = long.join(medians, "column_name", "left")
+    moments = cells.groupBy("column_name").agg(
+        F.count("_value").alias("n"), F.count_if(F.col("_value").isNull()).alias("missing"),
+        F.avg("_value").alias("mean"), F.stddev_samp("_value").alias("std"),
+        F.min("_value").alias("min"), F.max("_value").alias("max"),
+        skewness_g1("_value").alias("skewness"))
+    medians = exact_quantiles(cells, "_value", ["column_name"], [0.5], ["median"], None)
+    out = moments.join(medians, "column_name", "left")
     return out.select(
         "column_name", "n", "missing", "mean", "median", "std", "min", "max", "skewness",
         adjust_skewness(F.col("skewness"), F.col("n").cast("double")).alias("skewness_adjusted"))
