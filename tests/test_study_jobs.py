@@ -86,3 +86,16 @@ def test_backtest_rows_and_accuracy(spark, small_dir):
         assert row.mae == pytest.approx(g.error.abs().mean(), abs=1e-12)
         assert row.rmse == pytest.approx(math.sqrt((g.error ** 2).mean()), abs=1e-12)
     assert len(acc) == bt.groupby(["horizon", "in_sample"]).ngroups
+
+
+def test_concurrent_jobs_keep_keys_and_raise(spark):
+    from panelwise.operators.models import run_concurrently
+
+    jobs = {k: (lambda k=k: spark.range(k * 10).count()) for k in range(1, 6)}
+    assert run_concurrently(jobs) == {k: k * 10 for k in range(1, 6)}
+
+    def broken():
+        raise ValueError("made-up failure for the test")
+
+    with pytest.raises(ValueError, match="made-up failure"):
+        run_concurrently({"ok": lambda: 1, "bad": broken})
