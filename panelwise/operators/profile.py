@@ -170,15 +170,14 @@ def box_stats(df: DataFrame, col: str, by: str, whis: float = 1.5) -> DataFrame:
     quart = quart.withColumn("_iqr", F.col("q3") - F.col("q1"))
     fences = quart.select(by, (F.col("q1") - whis * F.col("_iqr")).alias("_lf"),
                           (F.col("q3") + whis * F.col("_iqr")).alias("_hf"))
+    # The low whisker is the smallest value at or above the low fence, so a value lies
+    # below the whisker exactly when it lies below the fence (likewise above): whiskers
+    # and outlier counts come from one pass.
     whisk = values.join(fences, by).groupBy(by).agg(
         F.min(F.when(F.col("_x") >= F.col("_lf"), F.col("_x"))).alias("whisker_low"),
         F.max(F.when(F.col("_x") <= F.col("_hf"), F.col("_x"))).alias("whisker_high"),
-    )
-    out = quart.join(whisk, by)
-    flagged = values.join(out.select(by, "whisker_low", "whisker_high"), by).groupBy(by).agg(
-        F.count_if((F.col("_x") < F.col("whisker_low")) | (F.col("_x") > F.col("whisker_high")))
-        .alias("outliers"))
-    return out.join(flagged, by).select(by, "n", "q1", "median", "q3", "whisker_low",
+        F.count_if((F.col("_x") < F.col("_lf")) | (F.col("_x") > F.col("_hf"))).alias("outliers"))
+    return quart.join(whisk, by).select(by, "n", "q1", "median", "q3", "whisker_low",
                                         "whisker_high", "outliers")
 
 
