@@ -10,6 +10,8 @@ sequence, so only the last sequence of a shard can need padding.
 from __future__ import annotations
 
 import os
+import string
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,34 +20,59 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-
-#: Stands between words that are encoded together.
-APART = "\x01"
-
+from tokenizers import Tokenizer, pre_tokenizers
 
 class WordEncoder:
     """Token ids of texts (as little-endian unsigned 32-bit bytes), remembering words.
 
-    For tokenizers that drop white space and never look across it. Words seen lately
-    are kept in two generations of about ``size`` each, which bounds memory.
+    For lower-casing byte-pair tokenizers that drop white space, never look across it
+    and mark the ends of words. Letters with or without punctuation after them, the
+    bulk of any text, skip the tokenizer's costly pattern matching. What was seen
+    lately is kept in two generations of about ``size`` words, which bounds memory.
     """
 
     def __init__(self, path: str, size: int = 250_000):
         self.tokenizer, self.size = Tokenizer.from_file(path), size
+        self.letters = Tokenizer(self.tokenizer.model)
+        self.letters.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.ends = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
-        (self.apart,) = self._ids(APART)
-
-    def _ids(self, text: str) -> list[int]:
-        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if APART not in w]
-        ids = np.array(self._ids(f" {APART} ".join(plain)), "<u4")
-        marks, data = 4 * np.flatnonzero(ids == self.apart), ids.tobytes()
-        self.recent.update(zip(plain, (data[a:b] for a, b in zip([0, *(marks + 4).tolist()], [*marks.tolist(), len(data)]))))
-        self.recent.update((w, np.array(self._ids(w), "<u4").tobytes()) for w in words if APART in w)
+        self.stems: dict[str, bytes] = {}
+        self.other: dict[str, bytes] = {"": b""}
+
+    def _whole(self, text: str) -> bytes:
+        """Ids of anything, by the full tokenizer."""
+        if text not in self.other:
+            if len(self.other) > 50_000:
+                self.other = {"": b""}
+            ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            self.other[text] = np.array(ids, "<u4").tobytes()
+        return self.other[text]
+
+    def _learn(self, words: set[str]) -> None:
+        parts = []
+        for word in words:
+            low = (word if word.isascii() else unicodedata.normalize("NFC", word)).lower()
+            stem = low.rstrip(string.punctuation)
+            # how a capital sigma is lowered depends on its place, and the tokenizer does not look there
+            if stem.isalpha() and "\N{GREEK CAPITAL LETTER SIGMA}" not in word:
+                parts.append((word, stem, low[len(stem):]))
+            else:
+                self.recent[word] = self._whole(word)
+        if len(self.stems) > self.size:
+            self.stems = {}
+        new = list({stem for _, stem, _ in parts}.difference(self.stems))
+        for at in range(0, len(new), 2_000):
+            some = new[at:at + 2_000]
+            ids = np.array(self.letters.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            data, stops = ids.tobytes(), (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+            self.stems.update(zip(some, (data[a:b] for a, b in zip([0, *stops], stops))))
+        stems, whole = self.stems, self._whole
+        self.recent.update((word, stems[stem] + whole(tail)) for word, stem, tail in parts)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [t.replace("\n", " ").split(" ") for t in texts]
@@ -54,9 +81,7 @@ class WordEncoder:
         new = set().union(*split).difference(self.recent)
         known = {w for w in new if w in self.older}
         self.recent.update((w, self.older[w]) for w in known)
-        fresh = list(new - known)
-        for at in range(0, len(fresh), 5_000):
-            self._learn(fresh[at:at + 5_000])
+        self._learn(new - known)
         get = self.recent.__getitem__
         return [b"".join(map(get, words)) for words in split]
 
