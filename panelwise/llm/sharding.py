@@ -24,30 +24,39 @@ def _halves(n: int) -> tuple[int, int]:
     return left, -(-max(n, 1) // left)
 
 
-def _permute(df: DataFrame, column: str, n: int, seed: int, inverse: bool = False) -> DataFrame:
+def _permuted(x: Column, n: int, seed: int, inverse: bool = False) -> Column:
     """One pass of the Feistel network over 0 .. left * right - 1."""
     left, right = _halves(n)
-    sign = -1 if inverse else 1
-    df = df.withColumns({"_l": F.floor(F.col(column) / right).cast("long") if right == 1
-                         else F.expr(f"{column} div {right}L"),
-                         "_r": F.expr(f"{column} % {right}L")})
-    for i in (reversed(range(ROUNDS)) if inverse else range(ROUNDS)):
-        to, by, size = ("_l", "_r", left) if i % 2 == 0 else ("_r", "_l", right)
-        step = F.pmod(F.xxhash64(F.lit(seed), F.lit(i), F.col(by)), F.lit(size))
-        df = df.withColumn(to, F.pmod(F.col(to) + sign * step, F.lit(size)))
-    return df.withColumn(column, F.col("_l") * right + F.col("_r")).drop("_l", "_r")
+
+    def moved(i: Column, half: Column, by: Column, size: int) -> Column:
+        step = F.pmod(F.xxhash64(F.lit(seed), i, by), F.lit(size))
+        return F.pmod(half - step if inverse else half + step, F.lit(size))
+
+    def turn(state: Column, i: Column) -> Column:
+        l, r = state["l"], state["r"]
+        return F.struct(F.when(i % 2 == 0, moved(i, l, r, left)).otherwise(l).alias("l"),
+                        F.when(i % 2 == 1, moved(i, r, l, right)).otherwise(r).alias("r"))
+
+    turns = F.sequence(F.lit(ROUNDS - 1), F.lit(0)) if inverse else F.sequence(F.lit(0), F.lit(ROUNDS - 1))
+    start = F.struct(F.call_function("div", x, F.lit(right)).alias("l"), F.pmod(x, F.lit(right)).cast("long").alias("r"))
+    return F.aggregate(turns, start, turn, lambda state: state["l"] * right + state["r"])
 
 
 def _walk_length(spark: SparkSession, n: int, seed: int, inverse: bool) -> int:
     """Steps after which every walk that leaves 0 .. n - 1 is back.
 
     Walks can only pass through the fewer than sqrt(n) + 1 numbers outside, so
-    following those gives the exact length.
+    following those gives the exact length. Each step brings some of them back, until
+    only closed circles are left, which no walk from inside can enter.
     """
     left, right = _halves(n)
     outside, steps = spark.range(n, left * right).withColumnRenamed("id", "_p"), 0
-    while not outside.isEmpty():
-        outside = _permute(outside, "_p", n, seed, inverse).filter(F.col("_p") >= n)
+    count = left * right - n
+    while count:
+        outside = outside.select(_permuted(F.col("_p"), n, seed, inverse).alias("_p")).filter(F.col("_p") >= n)
+        before, count = count, outside.count()
+        if count == before:
+            break
         steps += 1
     return steps
 
@@ -58,12 +67,11 @@ def permute(df: DataFrame, column: str, n: int, seed: int, inverse: bool = False
     Places of n and more are sent through the network again until they fall
     below n (cycle walking), which keeps the mapping one to one.
     """
-    steps = _walk_length(df.sparkSession, n, seed, inverse)
-    df = _permute(df, column, n, seed, inverse)
-    for _ in range(steps):
-        df = _permute(df.withColumn("_in", F.col(column)), column, n, seed, inverse).withColumn(
-            column, F.when(F.col("_in") < n, F.col("_in")).otherwise(F.col(column))).drop("_in")
-    return df
+    place = _permuted(F.col(column), n, seed, inverse)
+    if steps := _walk_length(df.sparkSession, n, seed, inverse):
+        place = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), place, lambda p, _: F.when(p < n, p).otherwise(
+            _permuted(p, n, seed, inverse)))
+    return df.withColumn(column, place)
 
 
 def number_rows(df: DataFrame, order: list[str]) -> tuple[DataFrame, int]:
