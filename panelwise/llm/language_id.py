@@ -34,7 +34,7 @@ class LanguageModel:
     def __init__(self, counts: dict[str, dict[str, int]], languages: list[str], smoothing: float = 0.5):
         self.languages, self.words, self.grams = languages, {}, {}
         table = np.array([[own.get(lang, 0) for lang in languages] for own in counts.values()], float).reshape(
-            -1, len(languages))
+            len(counts), len(languages))
         kinds = np.array([int(term[0]) for term in counts], int)  # 0: words
         for kind in range(LONGEST + 1):
             own = table[kinds == kind] + smoothing
@@ -64,7 +64,7 @@ class LanguageModel:
         for w in set().union(*split).difference(self.places):
             self.places[w] = len(self.evidence)
             self.evidence.append(self.word(w))
-        table, out = np.array(self.evidence).reshape(-1, len(self.languages)), []
+        table, out = np.array(self.evidence).reshape(len(self.evidence), len(self.languages)), []
         for words in split:
             if not self.languages or not any(c.isalpha() for w in words for c in w):
                 out.append(("und", 0.0))

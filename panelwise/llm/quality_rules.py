@@ -1,6 +1,6 @@
 """Quality rules for documents as a short-circuit cascade.
 
-Every rule is a plain column expression. A bounded sample tells how long each
+Every rule is a SQL condition on a text and its measures. A bounded sample tells how long each
 rule takes and how many documents it rejects; rules then run in order of
 rejections per second, and a document leaves at its first failed rule. The
 order changes the speed only, never the verdict.
@@ -22,20 +22,20 @@ SYMBOLS = "[#*$%&|<>]"
 
 @dataclass(frozen=True)
 class Rule:
-    """``fails`` is true for documents to reject."""
+    """``fails`` is a SQL condition that is true for documents to reject."""
 
     name: str
-    fails: Column
+    fails: str
 
 
 #: Thresholds in the range that published web-corpus filters use.
 RULES = (
-    Rule("symbols", F.col("n_symbols") > 0.1 * F.col("n_words")),
-    Rule("word_length", (F.col("word_chars") < 3 * F.col("n_words")) | (F.col("word_chars") > 12 * F.col("n_words"))),
-    Rule("repeated_lines", F.col("n_dup_lines") > 0.3 * F.col("n_lines")),
-    Rule("shouting", F.regexp_count("text", F.lit(r"\p{Lu}")) > 0.5 * F.col("word_chars")),
-    Rule("exclamations", F.regexp_count("text", F.lit("!")) > 0.5 * F.col("n_words")),
-    Rule("few_letters", F.regexp_count("text", F.lit(r"[\p{L}\p{M}]+")) < 0.7 * F.col("n_words")),
+    Rule("symbols", "n_symbols > 0.1 * n_words"),
+    Rule("word_length", "word_chars not between 3 * n_words and 12 * n_words"),
+    Rule("repeated_lines", "n_dup_lines > 0.3 * n_lines"),
+    Rule("shouting", r"regexp_count(text, r'\p{Lu}') > 0.5 * word_chars"),
+    Rule("exclamations", "regexp_count(text, '!') > 0.5 * n_words"),
+    Rule("few_letters", r"regexp_count(text, r'[\p{L}\p{M}]+') < 0.7 * n_words"),
 )
 
 
@@ -99,7 +99,7 @@ def order_rules(measured: DataFrame, rules: tuple[Rule, ...] = RULES, sample_row
         gain = {}
         for rule in rules:
             start = time.perf_counter()
-            rejected = sample.agg(F.count_if(rule.fails)).first()[0]
+            rejected = sample.agg(F.count_if(F.expr(rule.fails))).first()[0]
             gain[rule.name] = rejected / (time.perf_counter() - start)
     finally:
         sample.unpersist()
@@ -122,7 +122,7 @@ def judge_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words:
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
     verdict = F.when(F.col("base_failed"), False)
     for rule in order_rules(measured, rules, sample_rows):
-        verdict = verdict.when(rule.fails, False)
+        verdict = verdict.when(F.expr(rule.fails), False)
     # written once, so that a filter on a verdict does not repeat the measuring inside it
     return keep(measured.withColumn("kept", verdict.otherwise(True)).select(
         id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"),
