@@ -40,19 +40,32 @@ MODELS = [LINEAR, FOREST, *BOOSTED]
 
 _CACHE: dict = {}
 _LOCK = threading.RLock()
+_LOCKS: dict = {}
 
 
 def _memo(spark: SparkSession, data_dir: str, name: str, build):
-    key = (spark.sparkContext.applicationId, data_dir, name)
+    """The result of ``build``, made once for each delivery of the panel; others can be built meanwhile."""
+    key, version = (spark.sparkContext.applicationId, data_dir, name), _delivery(spark, data_dir)
     with _LOCK:
-        if key not in _CACHE:
-            _CACHE[key] = build()
-        return _CACHE[key]
+        own = _LOCKS.setdefault(key, threading.RLock())
+    with own:
+        if key not in _CACHE or _CACHE[key][0] != version:
+            old = _CACHE.pop(key, (None, None))[1]
+            if isinstance(old, ModelFrame):
+                old.frame.unpersist()
+            _CACHE[key] = version, build()
+        return _CACHE[key][1]
 
 
-def _partitions(spark: SparkSession, rows: int, rows_per_partition: int = 200_000) -> int:
-    cap = 4 * spark.sparkContext.defaultParallelism
-    return max(1, min(cap, math.ceil(rows / rows_per_partition)))
+def _delivery(spark: SparkSession, data_dir: str) -> frozenset:
+    """Name, size and time of the panel's files, which change with every delivery."""
+    files = spark.read.parquet(f"{data_dir}/nta_panel.parquet").select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return frozenset(map(tuple, files.distinct().collect()))
+
+
+def _partitions(rows: int, rows_per_partition: int = 200_000) -> int:
+    return max(1, math.ceil(rows / rows_per_partition))
 
 
 @dataclass
@@ -100,7 +113,7 @@ def build_frame(rows: DataFrame, fit_rows: F.Column, scale_rows: F.Column,
     scaler, label_std = _scaler(filled.where(scale_rows), usable)
     vec = vectors(filled, usable, scaler)
     n = vec.count()
-    frame = vec.repartition(_partitions(spark, n)).persist(StorageLevel.MEMORY_AND_DISK)
+    frame = vec.repartition(_partitions(n)).persist(StorageLevel.MEMORY_AND_DISK)
     frame.count()
     return ModelFrame(frame, usable, medians, scaler, float(label_std))
 

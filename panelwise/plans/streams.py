@@ -14,8 +14,9 @@ def stream_eviction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     The stream watches ``data_dir`` for filings files; state and the counts
     table live in a fresh folder under the shared checkpoint directory.
     """
-    return run_eviction_count_stream(spark, data_dir, scratch_path(spark, "filing-stream"),
-                                     "eviction_filings*.parquet")
+    # the pattern matches a table stored as one file as well as one stored as a folder of part files
+    return run_eviction_count_stream(spark, f"{data_dir}/eviction_filings*.parquet",
+                                     scratch_path(spark, "filing-stream"), "*.parquet")
 
 
 STREAM_EVICTION_COUNTS_SQL = """WITH latest AS (SELECT filing_id, arg_max_null(nta_code, ingested_at) AS nta_code,
