@@ -108,21 +108,49 @@ def build_filter(counts: DataFrame, max_bytes: int) -> np.ndarray:
     return bits
 
 
-def count_grams(docs: DataFrame, text_col: str, min_pairs: int) -> DataFrame:
-    """``key``, ``pair`` and ``n`` of every word and of pairs that occur ``min_pairs`` times or more."""
+def count_grams(docs: DataFrame, text_col: str, min_pairs: int, chunk_tokens: int = 1_000_000) -> DataFrame:
+    """``key``, ``pair`` and ``n`` of every word and of pairs that occur ``min_pairs`` times or more.
+
+    Tasks count chunks of about ``chunk_tokens`` tokens and cut the sorted counts into ranges of
+    the key, which travel as packed arrays: most pairs occur once and would each cost a row.
+    There are four ranges for each shuffle partition, and one range is summed at a time.
+    """
+    ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def packed(parts: list[np.ndarray], pair: bool) -> pa.RecordBatch:
+        keys, n = np.unique(np.concatenate(parts), return_counts=True)
+        edges = np.searchsorted((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1))
+        full = np.flatnonzero(np.diff(edges))
+        spans = [slice(edges[i], edges[i + 1]) for i in full]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(full), pair)), pa.array(full.astype(np.int32)), pa.array(
+                [keys[s].tobytes() for s in spans], pa.binary()), pa.array([n[s].astype("<u4").tobytes() for s in spans], pa.binary())],
+            names=["pair", "range", "keys", "times"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, pairs = [], []
         for batch in batches:
             for at in range(0, batch.num_rows, 1_024):
-                words, pairs, _ = tokens(batch.column(0).slice(at, 1_024).to_pylist())
-                for keys, pair in ((words, False), (pairs, True)):
-                    own, n = np.unique(keys, return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(own.view(np.int64)), pa.array(
-                        np.full(len(own), pair)), pa.array(n)], names=["key", "pair", "n"])
-
-    counts = docs.select(text_col).mapInArrow(count, "key long, pair boolean, n long")
-    return keep(counts.groupBy("key", "pair").agg(F.sum("n").alias("n")).filter(
-        ~F.col("pair") | (F.col("n") >= min_pairs)), "grams")
+                own, together, _ = tokens(batch.column(0).slice(at, 1_024).to_pylist())
+                words.append(own)
+                pairs.append(together)
+                if sum(map(len, words)) >= chunk_tokens:
+                    yield packed(words, False)
+                    yield packed(pairs, True)
+                    words, pairs = [], []
+        if words:
+            yield packed(words, False)
+            yield packed(pairs, True)
+
+    def add_up(group: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        keys, times = (np.frombuffer(b"".join(table.column(c).to_pylist()), t) for c, t in (("keys", "<u8"), ("times", "<u4")))
+        keys, at = np.unique(keys, return_inverse=True)
+        n, pair = np.bincount(at, times).astype(np.int64), group[0].as_py()
+        kept = n >= (min_pairs if pair else 1)
+        return pa.table({"key": keys[kept].view(np.int64), "pair": np.full(kept.sum(), pair), "n": n[kept]})
+
+    counts = docs.select(text_col).mapInArrow(count, "pair boolean, range int, keys binary, times binary")
+    return keep(counts.groupBy("pair", "range").applyInArrow(add_up, "key long, pair boolean, n long"), "grams")
 
 
 def ratios(model: CountFilter, words: np.ndarray, pairs: np.ndarray, total: float, kinds: float,
