@@ -52,27 +52,30 @@ class CountFilter:
     def places(keys: np.ndarray, q: np.ndarray | int, size: np.uint64) -> Iterator[np.ndarray]:
         """Bits within a key's block that stand for one level."""
         x = mix(keys + np.asarray(q, np.uint64) * np.uint64(0xD1342543DE82EF95))
+        half, step = np.uint64(32), x >> np.uint64(32)
         for _ in range(PROBES):
-            yield x % size
-            x = mix(x + np.uint64(0x9E3779B97F4A7C15))
+            yield (x & np.uint64(0xFFFFFFFF)) * size >> half
+            x = x + step
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         found, left, q = np.zeros(len(keys), np.int64), np.arange(len(keys)), 0
+        starts = (keys >> np.uint64(56)) * self.size
         while len(left):
             q += 1
-            own = keys[left]
-            start, held = (own >> np.uint64(56)) * self.size, np.ones(len(own), bool)
-            for place in self.places(own, q, self.size):
-                at = start + place
+            held = np.ones(len(left), bool)
+            for place in self.places(keys, q, self.size):
+                at = starts + place
                 held &= (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            left = left[held]
+            left, keys, starts = left[held], keys[held], starts[held]
             found[left] = q
         return found
 
     def counts(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Levels and the counts in their middle; zero for what is not held."""
         q = self.levels(keys)
-        return q, np.where(q > 0, np.maximum(BASE ** (q - 0.5), 1.0), 0.0)
+        middles = np.maximum(BASE ** (np.arange(q.max(initial=0) + 1) - 0.5), 1.0)
+        middles[0] = 0
+        return q, middles[q]
 
 
 def build_filter(counts: DataFrame, max_bytes: int) -> np.ndarray:
@@ -153,16 +156,19 @@ def count_grams(docs: DataFrame, text_col: str, min_pairs: int, chunk_tokens: in
     return keep(counts.groupBy("pair", "range").applyInArrow(add_up, "key long, pair boolean, n long"), "grams")
 
 
-def ratios(model: CountFilter, words: np.ndarray, pairs: np.ndarray, total: float, kinds: float,
+def ratios(model: CountFilter, distinct: np.ndarray, at: np.ndarray, pairs: np.ndarray, total: float, kinds: float,
            own: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token: log10 of its word's probability, the pair's as a multiple of it, and the level of the word before."""
-    distinct, at = np.unique(words, return_inverse=True)
+    """For each token: log10 of its word's probability, the pair's as a multiple of it, and the level of the word before.
+
+    The words come as ``distinct[at]``; every different word and pair is looked up once.
+    """
     q, n = model.counts(distinct)
-    alone = (n[at] + 0.1) / (total + 0.1 * (kinds + 1))
+    alone = (n + 0.1) / (total + 0.1 * (kinds + 1))
     first = np.roll(at, 1)
-    _, together = model.counts(pairs)
-    pair = np.maximum(together - own, 0) / np.maximum(n[first] - own, 1)
-    return np.log10(alone), np.minimum(pair, 1) / alone, np.minimum(q[first], CLASSES - 1)
+    pairs, place = np.unique(pairs, return_inverse=True)
+    together = np.maximum(model.counts(pairs)[1] - own, 0)
+    pair = together[place] / np.maximum(n - own, 1)[first]
+    return np.log10(alone)[at], np.minimum(pair, 1) / alone[at], np.minimum(q, CLASSES - 1)[first]
 
 
 def fit_weights(model, docs: DataFrame, text_col: str, total: int, kinds: int) -> np.ndarray:
@@ -173,7 +179,7 @@ def fit_weights(model, docs: DataFrame, text_col: str, total: int, kinds: int) -
         for batch in batches:
             for at in range(0, batch.num_rows, 1_024):
                 words, pairs, _ = tokens(batch.column(0).slice(at, 1_024).to_pylist())
-                _, ratio, q = ratios(CountFilter(model.value), words, pairs, total, kinds, 1)
+                _, ratio, q = ratios(CountFilter(model.value), *np.unique(words, return_inverse=True), pairs, total, kinds, 1)
                 bins = np.clip(np.log2(np.maximum(ratio, 2.0**-11)) * 3 + 31, 0, BINS - 1).astype(np.int64)
                 found += np.bincount(q * BINS + bins, minlength=len(found))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(found))), pa.array(found)], names=["cell", "n"])
@@ -226,15 +232,18 @@ def score_documents(docs: DataFrame, held_out: Column, max_filter_bytes: int = 1
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, (known, times) = CountFilter(bits.value), head.value
         for whole in batches:
-            for at in range(0, whole.num_rows, 512):
-                batch = whole.slice(at, 512)
+            for at in range(0, whole.num_rows, 1_024):
+                batch = whole.slice(at, 1_024)
                 own, pairs, counts = tokens(batch.column(2).to_pylist())
-                alone, ratio, q = ratios(model, own, pairs, total, kinds, 0)
+                distinct, at_word = np.unique(own, return_inverse=True)
+                alone, ratio, q = ratios(model, distinct, at_word, pairs, total, kinds, 0)
                 value = alone + np.log10(1 - weights[q] + weights[q] * ratio)
                 starts, document = np.cumsum(counts) - counts, np.repeat(np.arange(len(counts)), counts)
-                place = np.minimum(np.searchsorted(known, own), max(len(known) - 1, 0))
-                found = known[place] == own if len(known) else np.zeros(len(own), bool)
-                exact = np.log10((times[place[found]] + 0.1) / (total + 0.1 * (kinds + 1)))
+                place = np.minimum(np.searchsorted(known, distinct), max(len(known) - 1, 0))
+                held = known[place] == distinct if len(known) else np.zeros(len(distinct), bool)
+                exact = np.where(held, times[place] if len(known) else 0, 0)
+                exact = np.log10((exact + 0.1) / (total + 0.1 * (kinds + 1)))
+                found, exact = held[at_word], exact[at_word[held[at_word]]]
                 rest, n = np.unique(np.stack([document[~found].astype(np.uint64), own[~found]]), axis=1, return_counts=True) \
                     if not found.all() else (np.empty((2, 0), np.uint64), np.empty(0, np.int64))
                 each = np.bincount(rest[0].astype(np.int64), minlength=len(counts))
