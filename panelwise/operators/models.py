@@ -115,9 +115,3 @@ def learning_curve(model, df: DataFrame) -> list[float]:
     """Training RMSE after each boosting round (squared-error loss per round, rooted)."""
     losses = model.evaluateEachIteration(df, "squared")
     return [float(x) ** 0.5 for x in losses]
-
-
-def builtin_importance(model, features: Sequence[str]) -> list[tuple[str, float]]:
-    """The ensemble's impurity-gain importances, normalised to sum to 1."""
-    imp = model.featureImportances.toArray()
-    return [(f, float(imp[i])) for i, f in enumerate(features)]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from panelwise.functions.scalar import DERIVED_EXPRESSIONS
 from panelwise.operators import metrics as met
 from panelwise.operators import models as mdl
-from panelwise.operators.explain import shap_values
+from panelwise.operators.explain import shap_values, split_importance
 from panelwise.operators.folds import expanding_folds as make_folds
 from panelwise.operators.forecast import project_features
 from panelwise.operators.profile import group_medians
@@ -239,7 +239,7 @@ def builtin_importance(spark: SparkSession, data_dir: str, top: int = 15) -> Dat
 
     mf = model_frame(spark, data_dir)
     model = fitted_models(spark, data_dir)[best_model_name(spark, data_dir, trees_only=True)]
-    df = spark.createDataFrame(mdl.builtin_importance(model, mf.features), "feature string, importance double")
+    df = spark.createDataFrame(split_importance(spark, model, mf.features), "feature string, importance double")
     ranked = df.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("importance").desc(), "feature")).cast("int"))
     return ranked.where(F.col("rank") <= top).select("rank", "feature", "importance")

@@ -98,10 +98,12 @@ def filing_status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
     boroughs = raw_panel(spark, data_dir).select("nta_code", "borough_name").where(
         F.col("borough_name").isNotNull()).distinct()
-    filings = latest_filings(spark, data_dir).join(boroughs, "nta_code", "left")
-    counts = filings.groupBy(F.coalesce(F.col("borough_name"), F.lit("unknown")).alias("borough_name"),
-                             F.year("filed_at").alias("year"), "filing_status").agg(
-        F.count(F.lit(1)).alias("filings"))
+    # counted per neighbourhood first, so that a join never meets single filings
+    local = latest_filings(spark, data_dir).groupBy(
+        "nta_code", F.year("filed_at").alias("year"), "filing_status").agg(F.count(F.lit(1)).alias("filings"))
+    counts = local.join(boroughs, "nta_code", "left").groupBy(
+        F.coalesce(F.col("borough_name"), F.lit("unknown")).alias("borough_name"), "year", "filing_status").agg(
+        F.sum("filings").alias("filings"))
     return counts.withColumn("share", F.col("filings") / F.sum("filings").over(
         Window.partitionBy("borough_name", "year")))
 

@@ -29,23 +29,20 @@ def normalise_status(c: str = "filing_status") -> F.Column:
 def latest_filings(raw: DataFrame) -> DataFrame:
     """Latest delivered version of each filing, status trimmed and lower-cased.
 
-    ``max_by`` over ``ingested_at`` is a hash aggregation with a map-side
-    partial step, so re-sent filings collapse before the shuffle. Rows equal in
-    (filing_id, ingested_at) are identical copies, so the pick is deterministic.
+    Re-sent filings collapse in a map-side step before the shuffle. Each column has
+    a ``max_by`` of its own, so columns that a query does not use are neither read
+    nor shuffled. Rows equal in (filing_id, ingested_at) are identical copies, so the
+    pick is deterministic.
     """
     others = [c for c in FILING_COLUMNS if c != "filing_id"]
-    latest = raw.groupBy("filing_id").agg(
-        F.max_by(F.struct(*others), "ingested_at").alias("_r"))
-    return latest.select("filing_id", *[
-        normalise_status("_r.filing_status").alias(c) if c == "filing_status"
-        else F.col(f"_r.{c}").alias(c) for c in others])
+    latest = raw.groupBy("filing_id").agg(*[F.max_by(c, "ingested_at").alias(c) for c in others])
+    return latest.withColumn("filing_status", normalise_status())
 
 
 def first_deliveries(raw: DataFrame) -> DataFrame:
     """First delivered version of each filing (smallest ``ingested_at``)."""
     others = [c for c in FILING_COLUMNS if c != "filing_id"]
-    first = raw.groupBy("filing_id").agg(F.min_by(F.struct(*others), "ingested_at").alias("_r"))
-    return first.select("filing_id", *[F.col(f"_r.{c}").alias(c) for c in others])
+    return raw.groupBy("filing_id").agg(*[F.min_by(c, "ingested_at").alias(c) for c in others])
 
 
 def latest_survey(raw: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from panelwise.functions.distributions import student_t_two_sided_p
-from panelwise.plans import modeling, streams
+from panelwise.plans import modeling, sources, streams
 
 
 def test_stream_reads_a_table_of_part_files(spark, small_dir, tmp_path):
@@ -30,3 +30,10 @@ def test_new_delivery_gives_a_new_model_frame(spark, small_dir, sf_dir, tmp_path
 def test_t_tail_with_many_degrees_of_freedom(spark):
     p = spark.range(1).select(student_t_two_sided_p(F.lit(1.96), F.lit(100_000))).first()[0]
     assert math.isclose(p, 0.05, abs_tol=1e-4)
+
+
+def test_counts_of_filings_do_not_read_addresses(spark, sf_dir, capsys):
+    for job in (sources.filing_status_mix, sources.hot_neighbourhood_monthly, sources.eviction_filing_counts):
+        job(spark, sf_dir).explain("formatted")
+        plan = capsys.readouterr().out
+        assert "filing_id" in plan and "premises_address" not in plan

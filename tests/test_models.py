@@ -9,7 +9,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from panelwise.operators import models as mdl
-from panelwise.operators.explain import ensemble_tables, shap_values
+from panelwise.operators.explain import ensemble_tables, saved_nodes, shap_values, split_importance
 
 
 def _toy(spark, n=200, seed=3):
@@ -124,5 +124,20 @@ def test_learning_curve_and_importances(spark):
     assert len(curve) == 5 and all(v > 0 for v in curve)
     full = model.transform(df).agg(F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2))).first()[0]
     assert curve[-1] == pytest.approx(full, rel=1e-9)
-    imp = mdl.builtin_importance(model, ["a", "b", "c", "d"])
-    assert sum(v for _, v in imp) == pytest.approx(1.0) and all(v >= 0 for _, v in imp)
+
+
+def test_importance_is_the_share_of_all_removed_impurity(spark):
+    df, x, y = _toy(spark, n=120)
+    names = ["a", "b", "c", "d"]
+    # one boosted tree of depth 1: all removed impurity belongs to its only split
+    stump = GBTRegressor(maxIter=1, maxDepth=1, seed=1).fit(df)
+    assert sorted(v for _, v in split_importance(spark, stump, names)) == [0, 0, 0, 1]
+    forest = RandomForestRegressor(numTrees=4, maxDepth=3, seed=5).fit(df)
+    want = np.zeros(4)
+    nodes = {(r.treeID, r.id): r for r in saved_nodes(spark, forest).select("treeID", "nodeData.*").collect()}
+    for (tree, _), r in nodes.items():
+        if r.leftChild >= 0:
+            left, right = nodes[tree, r.leftChild], nodes[tree, r.rightChild]
+            squares = [n.impurityStats[2] - n.impurityStats[1] ** 2 / n.impurityStats[0] for n in (r, left, right)]
+            want[r.split.featureIndex] += squares[0] - squares[1] - squares[2]
+    assert np.allclose([v for _, v in split_importance(spark, forest, names)], want / want.sum(), atol=1e-9)
