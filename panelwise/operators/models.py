@@ -35,11 +35,11 @@ BOOSTED_PRESETS = {
                        minInstancesPerNode=20, maxBins=32),
     # finer split search: 254 borders per feature, feature sampling
     "fine_bins": dict(maxDepth=6, subsamplingRate=1.0, featureSubsetStrategy="0.8",
-                      minInstancesPerNode=10, maxBins=255),
+                      minInstancesPerNode=20, maxBins=255),
 }
 # Spark's first boosting tree enters with weight 1 rather than the learning rate,
-# so unconstrained leaves overfit it; at least 10 rows per leaf keeps the
-# balanced and fine-bins presets from memorising single rows.
+# so unconstrained leaves overfit it. At least 10 rows per leaf (20 for the
+# deeper fine-bins trees) keeps the presets from memorising single rows.
 
 # Lighter settings for cross-validation: no sampling, library-default rates and leaf sizes.
 CV_BOOSTED_PRESETS = {
