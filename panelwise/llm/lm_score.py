@@ -111,8 +111,8 @@ def fill_blocks(grams: DataFrame, first: int, blocks: int, block_bytes: int) ->
     return bits.ravel()
 
 
-def count_grams(docs: DataFrame, text_col: str, ranges: int, min_pairs: int, chunk_tokens: int = 1_000_000) -> DataFrame:
-    """Every word, and pairs that occur ``min_pairs`` times or more, a row for each ``range`` of keys.
+def count_grams(docs: DataFrame, text_col: str, ranges: int, chunk_tokens: int = 1_000_000) -> DataFrame:
+    """Every word and word pair, a row for each ``range`` of keys.
 
     ``words`` and ``pairs`` are packed keys, ``times`` the words' counts and ``levels`` the
     levels of the pairs' counts; ``total``, ``kinds`` and ``entries`` are the sum of the words' counts,
@@ -157,7 +157,6 @@ def count_grams(docs: DataFrame, text_col: str, ranges: int, min_pairs: int, chu
             return keys[first], np.add.reduceat(times, first, dtype=np.int64) if len(first) else np.empty(0, np.int64)
 
         (words, n), (pairs, together) = summed(False), summed(True)
-        pairs, together = pairs[together >= min_pairs], together[together >= min_pairs]
         levels = levels_of(together)
         row = {"range": group[0].as_py(), "words": words.tobytes(), "times": n.tobytes(), "pairs": pairs.tobytes(),
                "levels": levels.tobytes(), "total": int(n.sum()), "kinds": len(n),
@@ -223,7 +222,7 @@ def fit_weights(training: DataFrame, total: int, kinds: int) -> np.ndarray:
 
 
 def score_documents(docs: DataFrame, held_out: Column, max_filter_bytes: int = 1 << 28, max_head: int = 500_000,
-                    min_pairs: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of every text under the bigram model and under exact word frequencies.
 
     Learns from the documents where ``held_out`` is false. Returns the id, ``held_out``,
@@ -240,7 +239,7 @@ def score_documents(docs: DataFrame, held_out: Column, max_filter_bytes: int = 1
                        F.col(text_col).alias("text"), F.monotonically_increasing_id().alias("row"))
     context = docs.sparkSession.sparkContext
     ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grams = count_grams(docs.filter(~F.col("held_out")), "text", ranges, min_pairs)
+    grams = count_grams(docs.filter(~F.col("held_out")), "text", ranges)
     words = word_counts(grams)
     total, kinds, entries = grams.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "kinds", "entries"))).first()
     block_bytes = max(1024, entries * 10 // 8 // ranges)
