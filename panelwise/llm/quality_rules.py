@@ -32,7 +32,7 @@ class Rule:
 RULES = (
     Rule("symbols", "n_symbols > 0.1 * n_words"),
     Rule("word_length", "word_chars not between 3 * n_words and 12 * n_words"),
-    Rule("repeated_lines", "n_dup_lines > 0.3 * n_lines"),
+    Rule("repeated_lines", "dup_line_chars > 0.3 * line_chars"),
     Rule("shouting", r"regexp_count(text, r'\p{Lu}') > 0.5 * word_chars"),
     Rule("exclamations", "regexp_count(text, '!') > 0.5 * n_words"),
     Rule("few_letters", r"regexp_count(text, r'[\p{L}\p{M}]+') < 0.7 * n_words"),
@@ -43,8 +43,8 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Replace the text column by ``text`` (never null) and add its measures.
 
     ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_lines``
-    (lines with a word), ``n_dup_lines`` (such lines equal to an earlier one) and
-    ``n_repeat_words`` (words inside three-word windows that occur twice or more).
+    (lines with a word), ``n_dup_lines`` (such lines equal to an earlier one),
+    ``line_chars`` and ``dup_line_chars`` (code points in either) and ``n_repeat_words`` (words inside three-word windows that occur twice or more).
 
     Repeated windows are found by sorting one long per window: the low bits hold
     its position and the high bits its hash, so equal windows become neighbours.
@@ -63,6 +63,8 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
+        "line_chars": F.length(F.array_join("_lines", "")).cast("long"),
+        "dup_line_chars": (F.length(F.array_join("_lines", "")) - F.length(F.array_join(F.array_distinct("_lines"), ""))).cast("long"),
         "_bits": F.length(F.bin(F.size("_words"))),
         "_hashes": F.transform("_words", lambda w: F.xxhash64(w)),
     }).drop("_words", "_lines")
