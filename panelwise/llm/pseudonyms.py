@@ -119,8 +119,12 @@ def _social(text: str, key: bytes) -> str | None:
             return text
 
 
+def _country(phone: str) -> str:
+    return re.match(r"\+\d{1,3}?(?=\D|\d{9,10}$)|\+\d", phone).group()
+
+
 def _phone(text: str, key: bytes) -> str:
-    country = re.match(r"\+\d{1,3}?(?=\D|\d{9,10}$)|\+\d", text).group()
+    country = _country(text)
     return country + _letters(text[len(country):], key, "phone", (DIGITS,))
 
 
@@ -132,19 +136,46 @@ CHANGE: dict[str, Callable[[str, bytes], str | None]] = {
 }
 
 
+def _own_part(found: re.Match) -> str:
+    """A phone or card number without blank-separated digits after it that are not its own.
+
+    It ends at the first blank where it is complete (a phone number with ten digits after the
+    country code, a card number with a right check digit) or where another value
+    starts that goes on past the match.
+    """
+    text = found.group()
+    for blank in re.finditer(" ", text) if found.lastgroup in ("phone", "card") else ():
+        own = text[:blank.start()]
+        if found.lastgroup == "phone":
+            digits = re.sub(r"\D", "", own[len(_country(own)):])
+            enough, complete = len(digits) >= 7, len(digits) >= 10
+        else:
+            digits = re.sub(r"\D", "", own)
+            enough = len(digits) >= 13
+            complete = enough and luhn(digits[:-1]) == int(digits[-1])
+        if complete or enough and (other := PATTERN.match(found.string, found.start() + blank.end())) and other.end() > found.end():
+            return own
+    return text
+
+
 def pseudonymize_text(text: str, key: bytes) -> tuple[str, int]:
     """The text with every value replaced, and how many were."""
     count = 0
 
-    def change(found: re.Match) -> str:
+    def change(line: str) -> str:
         nonlocal count
-        new = CHANGE[found.lastgroup](found.group(), key)
-        count += new is not None
-        return found.group() if new is None else new
+        out, at = [], 0
+        while found := PATTERN.search(line, at):
+            own = _own_part(found)
+            new = CHANGE[found.lastgroup](own, key)
+            count += new is not None
+            out += [line[at:found.start()], own if new is None else new]
+            at = found.start() + len(own)
+        return "".join(out) + line[at:]
 
     if not HINT.search(text):
         return text, 0
-    lines = [PATTERN.sub(change, line) if HINT.search(line) else line for line in text.split("\n")]
+    lines = [change(line) if HINT.search(line) else line for line in text.split("\n")]
     return "\n".join(lines), count
 
 
