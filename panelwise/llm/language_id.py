@@ -48,13 +48,17 @@ class LanguageModel:
         """Evidence of one word for each language."""
         if word in self.words:
             return self.words[word]
-        marked, found = f"<{word[:64]}>", []  # what a longer run of letters adds says nothing about its language
-        for i in range(len(marked)):
-            for n in range(min(LONGEST, len(marked) - i), 0, -1):
-                if (row := self.grams.get(marked[i:i + n])) is not None:
-                    found.append(row)
-                    break
-        return 2 * np.array(found).mean(axis=0) if found else np.zeros(len(self.languages))
+        marked, total, kinds = f"<{word}>", np.zeros(len(self.languages)), 0
+        for at in range(0, len(marked), 4_096):  # scripts without blanks have long runs of letters
+            found = []
+            for i in range(at, min(at + 4_096, len(marked))):
+                for n in range(min(LONGEST, len(marked) - i), 0, -1):
+                    if (row := self.grams.get(marked[i:i + n])) is not None:
+                        found.append(row)
+                        break
+            if found:
+                total, kinds = total + np.array(found).sum(axis=0), kinds + len(found)
+        return 2 * total / max(kinds, 1)
 
     def scores(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """For each text the likeliest language and its probability; ``und`` and 0 without a letter."""
