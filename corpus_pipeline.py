@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,15 +11,15 @@ from panelwise.llm import decontamination, line_dedup, packing, quality_rules, s
 from panelwise.llm.tables import keep, read
 
 
-def _without(docs: DataFrame, verdicts: DataFrame, bad: str) -> DataFrame:
-    """The documents whose id has no bad verdict; null ids are matched like any other."""
-    ids = verdicts.filter(bad).select(F.col("doc_id").alias("_bad"))
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_bad")), "left_anti")
+def _without(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], bad: str) -> DataFrame:
+    """The documents without a bad verdict. ``judge`` tells rows apart by their number ``_number``, as ids may be null or repeat."""
+    numbered = keep(docs.withColumn("_number", F.monotonically_increasing_id()), "numbered")
+    return numbered.join(judge(numbered).filter(bad).select("_number"), "_number", "left_anti").select(*docs.columns)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _without(docs, quality_rules.judge_documents(docs), "not kept")
+    return _without(docs, lambda rows: quality_rules.judge_documents(rows, id_col="_number"), "not kept")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +38,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without benchmark passages."""
-    found = keep(decontamination.find_passages(docs, read(spark, sf_dir, "benchmark")), "passages")
-    return _without(docs, found, "contaminated")
+    benchmark = read(spark, sf_dir, "benchmark")
+    return _without(docs, lambda rows: keep(decontamination.find_passages(rows, benchmark, id_col="_number"), "passages"),
+                    "contaminated")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
