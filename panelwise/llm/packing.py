@@ -1,7 +1,8 @@
 """Packing documents into training sequences together with their lexical neighbours.
 
-Tasks gather documents into shards of bounded size. Each shard has a BM25 inverted
-index over its token ids. The next unused document seeds a sequence, the index
+Every document goes to the most similar of some sampled ones, and those of one sample
+lie together in shards of bounded size. Each shard has a BM25 inverted index over its
+token ids, with document frequencies and the mean length of the whole table. The next unused document seeds a sequence, the index
 ranks the unused rest by similarity to it, and the best ones fill the sequence
 greedily. The one that no longer fits is cut, and its rest seeds the next
 sequence, so only the last sequence of a shard can need padding.
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
+from panelwise.llm.tables import keep
+
 class WordEncoder:
     """Token ids of texts (as little-endian unsigned 32-bit bytes), remembering words.
 
@@ -92,9 +95,13 @@ def _encoder(path: str) -> WordEncoder:
 
 
 class Bm25Index:
-    """Inverted index over the token ids of some texts."""
+    """Inverted index over the token ids of some texts.
+
+    ``whole`` has the number of texts, the texts with each token and the mean length in the table that these are from.
+    """
 
-    def __init__(self, texts: list[np.ndarray], k1: float = 1.2, b: float = 0.75):
+    def __init__(self, texts: list[np.ndarray], whole: tuple[int, np.ndarray, float] | None = None, k1: float = 1.2,
+                 b: float = 0.75):
         n, sizes = len(texts), np.array([len(t) for t in texts])
         keys = np.concatenate(texts).astype(np.int64) * n + np.repeat(np.arange(n), sizes)
         keys.sort()
@@ -102,15 +109,16 @@ class Bm25Index:
         times = np.diff(first, append=len(keys))
         terms, self.docs = np.divmod(keys[first], n)
         self.starts = np.searchsorted(terms, np.arange(terms[-1] + 2))
-        found = np.diff(self.starts)
-        rarity = np.maximum(np.log((n - found + 0.5) / (found + 0.5)), 0)
+        every, found, mean = whole or (n, np.diff(self.starts), sizes.mean())
+        rarity = np.maximum(np.log((every - found + 0.5) / (found + 0.5)), 0)
         self.useful = rarity > 0
-        self.weights = rarity[terms] * times * (k1 + 1) / (times + k1 * (1 - b + b * sizes[self.docs] / sizes.mean()))
+        self.weights = rarity[terms] * times * (k1 + 1) / (times + k1 * (1 - b + b * sizes[self.docs] / mean))
         self.n = n
 
     def scores(self, text: np.ndarray) -> np.ndarray:
         """Similarity of every text to this one."""
         terms = np.unique(text)
+        terms = terms[:np.searchsorted(terms, len(self.starts) - 1)]
         terms = terms[self.useful[terms]]
         if not len(terms):
             return np.zeros(self.n)
@@ -119,7 +127,7 @@ class Bm25Index:
                            np.concatenate([self.weights[s] for s in spans]), self.n)
 
 
-def fill_sequences(texts: list[np.ndarray], length: int) -> Iterator[list[tuple[int, int, int]]]:
+def fill_sequences(texts: list[np.ndarray], length: int, table: tuple[int, np.ndarray, float] | None = None) -> Iterator[list[tuple[int, int, int]]]:
     """Sequences as lists of (text, start, stop) that hold every token once."""
     rests = []
     for i, text in enumerate(texts):
@@ -131,7 +139,7 @@ def fill_sequences(texts: list[np.ndarray], length: int) -> Iterator[list[tuple[
     if not rests:
         return
     tails = [texts[i][at:] for i, at in rests]
-    index, free, seed, cut = Bm25Index(tails), np.ones(len(rests), bool), 0, 0
+    index, free, seed, cut = Bm25Index(tails, table), np.ones(len(rests), bool), 0, 0
     while seed is not None:
         free[seed] = False
         i, at = rests[seed]
@@ -155,7 +163,7 @@ def fill_sequences(texts: list[np.ndarray], length: int) -> Iterator[list[tuple[
 
 
 def pack_documents(docs: DataFrame, length: int = 4096, end_id: int = 2, tokenizer_path: str | None = None,
-                   shard_tokens: int = 2_000_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   shard_tokens: int = 2_000_000, samples: int = 256, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pack all documents into sequences of at most ``length`` tokens.
 
     Returns one row for each piece of a document: its id, ``start`` (tokens of the
@@ -170,13 +178,50 @@ def pack_documents(docs: DataFrame, length: int = 4096, end_id: int = 2, tokeniz
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     end = np.array([end_id], "<u4").tobytes()
 
+    def tail(data: bytes) -> np.ndarray:
+        return np.frombuffer(data, "<u4")[len(data) // 4 // length * length:]
+
+    docs = docs.select(id_col, text_col, F.monotonically_increasing_id().alias("_row"))
+    sampled = [r[0] or "" for r in docs.orderBy(F.xxhash64("_row")).limit(samples).select(text_col).collect()]
+    sampled = [t for data in _encoder(path).encode(sampled) if len(t := tail(data + end))]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Token ids and the most similar sample of every document; last, with sample -1, the counts for the index."""
+        encoder, index = _encoder(path), Bm25Index(sampled) if sampled else None
+        found, texts, tokens, schema = np.zeros(max(len(encoder.ends), end_id + 1), np.int64), 0, 0, None
+        for batch in batches:
+            schema = pa.schema([batch.schema.field(0), ("row", pa.int64()), ("sample", pa.int32()), ("ids", pa.binary())])
+            for at in range(0, batch.num_rows, 256):
+                some, nearest = batch.slice(at, 256), []
+                coded = [data + end for data in encoder.encode([t or "" for t in some.column(1).to_pylist()])]
+                for rest in map(tail, coded):
+                    terms = np.unique(rest)
+                    found[terms] += 1
+                    texts, tokens = texts + (len(rest) > 0), tokens + len(rest)
+                    nearest.append(int(index.scores(terms).argmax()) if index else 0)
+                yield pa.RecordBatch.from_arrays([some.column(0), some.column(2), pa.array(nearest, pa.int32()), pa.array(
+                    coded, pa.binary())], schema=schema)
+        if schema:
+            yield pa.RecordBatch.from_arrays([pa.array([x], f.type) for x, f in zip(
+                (None, 0, -1, np.append(found, [texts, tokens]).tobytes()), schema)], schema=schema)
+
+    empty = F.lit(None)
+    coded = keep(docs.mapInArrow(encode, docs.select(F.when(F.lit(True), F.col(id_col)).alias("id"), empty.cast("long").alias(
+        "row"), empty.cast("int").alias("sample"), empty.cast("binary").alias("ids")).schema), "tokens")
+    counts = sum(np.frombuffer(r["ids"], np.int64) for r in coded.filter("sample < 0").select("ids").collect())
+    whole = (int(counts[-2]), counts[:-2], counts[-1] / max(counts[-2], 1)) if np.ndim(counts) else None
+    coded = coded.filter("sample >= 0")
+    tokens = coded.agg(F.coalesce(F.sum(F.length("ids")), F.lit(0))).first()[0] // 4
+    # a little less than a shard for each task, as their sizes vary
+    dealt = coded.repartitionByRange(1 + 5 * tokens // (4 * shard_tokens), "sample", "row").select("id", "ids")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, made, shard, size = _encoder(path), TaskContext.get().partitionId() << 40, [], 0
+        made, shard, size = TaskContext.get().partitionId() << 40, [], 0
 
         def packed() -> Iterator[pa.RecordBatch]:
             nonlocal made
             texts, rows = [np.frombuffer(data, "<u4") for _, data in shard], []
-            for sequence in fill_sequences(texts, length):
+            for sequence in fill_sequences(texts, length, whole):
                 offset = 0
                 for i, a, b in sequence:
                     rows.append((shard[i][0], a, b - a, shard[i][1][4 * a:4 * b], len(texts[i]), made, offset))
@@ -186,21 +231,18 @@ def pack_documents(docs: DataFrame, length: int = 4096, end_id: int = 2, tokeniz
                                              schema=schema)
 
         for batch in batches:
-            schema = pa.schema([batch.schema.field(0), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
+            schema = pa.schema([batch.schema.field(0).with_name(id_col), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                                 ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
-            for at in range(0, batch.num_rows, 256):
-                some = batch.slice(at, 256)
-                coded = encoder.encode([t or "" for t in some.column(1).to_pylist()])
-                for own, data in zip(some.column(0).to_pylist(), coded):
-                    shard.append((own, data + end))
-                    size += len(data) // 4 + 1
-                    if size >= shard_tokens:
-                        yield from packed()
-                        shard, size = [], 0
+            for own, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                shard.append((own, data))
+                size += len(data) // 4
+                if size >= shard_tokens:
+                    yield from packed()
+                    shard, size = [], 0
         if shard:
             yield from packed()
 
     zero = F.lit(0).cast("long")
     schema = docs.select(id_col, zero.alias("start"), zero.alias("length"), F.lit(b"").alias("ids"),
                          zero.alias("doc_tokens"), zero.alias("sequence_id"), zero.alias("offset")).schema
-    return docs.select(id_col, text_col).mapInArrow(run, schema)
+    return dealt.mapInArrow(run, schema)
