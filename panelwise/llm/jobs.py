@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelwise.llm import (decontamination, language_id, line_dedup, lm_score, packing, pseudonyms, quality_rules,
-                           sharding, simhash_dedup, site_quality)
+from panelwise.llm import (decontamination, language_id, line_dedup, lm_score, packing, phrases, pseudonyms,
+                           quality_rules, secrets, sharding, simhash_dedup, site_quality)
 from panelwise.llm.tables import read
 
 
@@ -74,3 +74,23 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learned from three quarters of them."""
     found = language_id.identify_languages(read(spark, data_dir, "documents"), training=id_class(4) != 2)
     return found.select("doc_id", (id_class(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many secrets of each known form every document has, and where all its secrets are."""
+    found = secrets.find_secrets(read(spark, data_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("spans", lambda s: s["kind"] != "entropy")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(known).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most."""
+    return phrases.mine_phrases(read(spark, data_dir, "documents"))
