@@ -27,7 +27,7 @@ from panelwise.operators.folds import expanding_folds as make_folds
 from panelwise.operators.forecast import project_features
 from panelwise.operators.profile import group_medians
 from panelwise.operators.quantiles import exact_median
-from panelwise.plans.common import lookup_dict, panel, split_panel
+from panelwise.plans.common import delivery, lookup_dict, panel, split_panel
 from panelwise.plans.profile import median_history
 from panelwise.sources.readers import read_table
 from panelwise.spec import FIRST_YEAR, FORECAST_HORIZON, LAST_YEAR, MODEL_FEATURES, TARGET, VALIDATION_YEAR
@@ -45,7 +45,7 @@ _LOCKS: dict = {}
 
 def _memo(spark: SparkSession, data_dir: str, name: str, build):
     """The result of ``build``, made once for each delivery of the panel; others can be built meanwhile."""
-    key, version = (spark.sparkContext.applicationId, data_dir, name), _delivery(spark, data_dir)
+    key, version = (spark.sparkContext.applicationId, data_dir, name), delivery(spark, data_dir)
     with _LOCK:
         own = _LOCKS.setdefault(key, threading.RLock())
     with own:
@@ -57,13 +57,6 @@ def _memo(spark: SparkSession, data_dir: str, name: str, build):
         return _CACHE[key][1]
 
 
-def _delivery(spark: SparkSession, data_dir: str) -> frozenset:
-    """Name, size and time of the panel's files, which change with every delivery."""
-    files = spark.read.parquet(f"{data_dir}/nta_panel.parquet").select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
-    return frozenset(map(tuple, files.distinct().collect()))
-
-
 def _partitions(rows: int, rows_per_partition: int = 200_000) -> int:
     return max(1, math.ceil(rows / rows_per_partition))
 

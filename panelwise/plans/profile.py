@@ -24,7 +24,7 @@ YEARS = list(range(FIRST_YEAR, LAST_YEAR + 1))
 
 
 def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean panel every analysis starts from (see ``plans.common.panel``)."""
+    """The clean panel table that every analysis starts from, written once for each delivery."""
     return panel(spark, data_dir).select(*PANEL_COLUMNS)
 
 

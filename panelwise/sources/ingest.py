@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,18 +46,18 @@ def first_deliveries(raw: DataFrame) -> DataFrame:
     return raw.groupBy("filing_id").agg(*[F.min_by(c, "ingested_at").alias(c) for c in others])
 
 
-def latest_survey(raw: DataFrame) -> DataFrame:
-    """Latest release per (tract_id, year); sentinels and non-finite values to NULL."""
-    measures = SURVEY_MEASURES
+def clean_measure(name: str, column: str | None = None) -> F.Column:
+    """A survey measure with non-finite values and the sentinel of dollar columns as NULL."""
+    x = finite(column or name)
+    return (F.when(x < 0, F.lit(None).cast("double")).otherwise(x) if name in DOLLAR_COLUMNS else x).alias(name)
+
+
+def latest_survey(raw: DataFrame, measures: Sequence[str] = SURVEY_MEASURES) -> DataFrame:
+    """Latest release per (tract_id, year) with cleaned measures."""
     latest = raw.groupBy("tract_id", "year").agg(
         F.max_by(F.struct(*measures, "released_at"), "released_at").alias("_r"))
-    cols = []
-    for c in measures:
-        x = finite(f"_r.{c}")
-        if c in DOLLAR_COLUMNS:
-            x = F.when(x < 0, F.lit(None).cast("double")).otherwise(x)
-        cols.append(x.alias(c))
-    return latest.select("tract_id", "year", *cols, F.col("_r.released_at").alias("released_at"))
+    return latest.select("tract_id", "year", *[clean_measure(c, f"_r.{c}") for c in measures],
+                         F.col("_r.released_at").alias("released_at"))
 
 
 def pad_zip(c: str = "zip_code", width: int = 5) -> F.Column:
@@ -97,18 +98,22 @@ def _filesystem(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finished writing a table here."""
+    fs, root = _filesystem(spark, path)
+    return fs.exists(spark._jvm.org.apache.hadoop.fs.Path(root, COMMIT_MARKER))
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of what lies in a folder; none if there is no such folder."""
+    fs, root = _filesystem(spark, path)
+    return sorted(status.getPath().getName() for status in fs.listStatus(root)) if fs.exists(root) else []
+
+
 def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
     """Version numbers whose write finished (Spark's job commit marker is present)."""
-    fs, root = _filesystem(spark, table_path)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        m = _VERSION.match(name)
-        if m and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER)):
-            out.append(int(m.group(1)))
-    return sorted(out)
+    return [int(m.group(1)) for name in folder_names(spark, table_path)
+            if (m := _VERSION.match(name)) and is_written(spark, os.path.join(table_path, name))]
 
 
 def read_current(spark: SparkSession, table_path: str, schema=None) -> DataFrame | None:

@@ -23,16 +23,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return spark.read.schema(schema or SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """CSV scan with a header row; an empty field is missing."""
-    reader = spark.read.option("header", True).option("emptyValue", None)
-    if schema is None:
-        reader = reader.option("inferSchema", True)
-    else:
-        reader = reader.schema(schema)
-    return reader.csv(path)
-
-
 def lookup_table(spark: SparkSession, mapping: dict, columns: tuple[str, str]) -> DataFrame:
     """A small inline mapping as a relation; list values become one row each."""
     rows = []
