@@ -5,6 +5,8 @@ All of them keep NULL as NULL and never divide by zero in ANSI mode.
 
 from __future__ import annotations
 
+import inspect
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,6 +68,11 @@ DERIVED_EXPRESSIONS = {
 }
 
 
+def derived_inputs(name: str) -> list[str]:
+    """The panel columns that a composite feature is computed from."""
+    return [p.default for p in inspect.signature(DERIVED_EXPRESSIONS[name]).parameters.values()]
+
+
 def rank_label(rank: str | Column, name: str | Column | None = None) -> Column:
     """'#3', or 'Bronx(#3)' when a name is given."""
     tag = F.concat(F.lit("#"), col(rank).cast("string"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelwise.functions.scalar import DERIVED_EXPRESSIONS
+from panelwise.functions.scalar import DERIVED_EXPRESSIONS, derived_inputs
 
 
 def clean_panel(raw: DataFrame, keys: Sequence[str], doubles: Sequence[str]) -> DataFrame:
@@ -53,8 +53,9 @@ def add_growth(df: DataFrame, cols: Sequence[str], entity: str, period: str,
 
 
 def add_derived(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
-    """The composite model features, computed row by row."""
-    names = list(names or DERIVED_EXPRESSIONS)
+    """The composite model features, computed row by row; without ``names`` all that the table's columns allow."""
+    if names is None:
+        names = [n for n in DERIVED_EXPRESSIONS if set(df.columns).issuperset(derived_inputs(n))]
     return df.select("*", *[DERIVED_EXPRESSIONS[n]().alias(n) for n in names])
 
 
@@ -91,6 +92,24 @@ def weighted_rollup(df: DataFrame, by: Sequence[str], cols: Sequence[str],
     return df.groupBy(*by).agg(*aggs)
 
 
+def as_of_rollup(df: DataFrame, by: Sequence[str], cols: Sequence[str], weight: str,
+                 known_from: str, known_until: str, moments: Sequence[int], moment: str, count: str) -> DataFrame:
+    """Weight-averaged measures per group as they were known at each of some moments.
+
+    A row counts from the moment ``known_from`` until a later one replaces it at ``known_until`` (NULL if none does). Rows that count over the same span are added up before
+    they are repeated for the moments in it, so the work hardly grows with their number. ``count`` is the number of rows.
+    """
+    sums = {weight: F.col(weight)}
+    for c in cols:
+        sums |= {f"_of_{c}": F.col(weight) * F.col(c), f"_by_{c}": F.when(F.col(c).isNotNull(), F.col(weight))}
+    spans = df.groupBy(*by, known_from, known_until).agg(F.count(F.lit(1)).alias(count), *[F.sum(v).alias(n) for n, v in sums.items()])
+    inside = F.filter(F.array(*map(F.lit, moments)).cast("array<int>"), lambda m: (m >= F.col(known_from)) & (
+        F.col(known_until).isNull() | (m < F.col(known_until))))
+    known = spans.withColumn(moment, F.explode(inside)).groupBy(moment, *by).agg(
+        F.sum(count).alias(count), *[F.sum(n).alias(n) for n in sums])
+    return known.select(moment, *by, count, weight, *[F.try_divide(f"_of_{c}", f"_by_{c}").alias(c) for c in cols])
+
+
 def event_counts(events: DataFrame, exposure: DataFrame, keys: Sequence[str],
                  counts: dict[str, Column]) -> DataFrame:
     """Events per exposure row; exposure rows with no event get zero.

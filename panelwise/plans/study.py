@@ -2,8 +2,8 @@
 
 ``run_study`` computes every result table and commits each as a new version
 of its own folder under ``out_dir`` (readers see the latest committed
-version, so a re-run replaces rather than appends), then reads each back to
-verify the round trip.
+version, so a re-run replaces rather than appends). Each table is then read
+back and must have the same rows as were written.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelwise.operators.models import run_concurrently
@@ -67,16 +67,30 @@ MODEL_TABLES: dict[str, Job] = {
 }
 
 
+def _checksum() -> tuple[Column, Column]:
+    """Row count and a sum over the hashes of whole rows, which doesn't depend on their order."""
+    return F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64("*").cast("decimal(38,0)")).alias("hashes")
+
+
+def write_checked(table: DataFrame, path: str) -> int:
+    """Write a table as the next version at ``path``, make sure that it reads back unchanged and return its row count.
+
+    The checksum is taken while the rows are written, so the table is computed only once.
+    """
+    before = Observation()
+    commit_version(table.observe(before, *_checksum()), path)
+    after = read_current(table.sparkSession, path).agg(*_checksum()).first().asDict()
+    if after != before.get:
+        raise RuntimeError(f"{path} reads back as {after}, but {before.get} was written")
+    return after["rows"]
+
+
 def write_tables(spark: SparkSession, data_dir: str, out_dir: str,
                  tables: dict[str, Job]) -> DataFrame:
-    """Write each table to ``out_dir/<name>`` as a new version; report read-back row counts."""
-    def write(name: str, job: Job) -> int:
-        path = os.path.join(out_dir, name)
-        commit_version(job(spark, data_dir), path)
-        return read_current(spark, path).count()
-
+    """Write each table to ``out_dir/<name>`` as a new version, check it and report its row count."""
     # Tables are independent, so their jobs overlap; each still commits atomically.
-    counts = run_concurrently({name: (lambda n=name, j=job: write(n, j)) for name, job in tables.items()})
+    counts = run_concurrently({name: (lambda n=name, j=job: write_checked(j(spark, data_dir), os.path.join(out_dir, n)))
+                               for name, job in tables.items()})
     rows = [(name, counts[name]) for name in tables]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
