@@ -27,19 +27,19 @@ from pyspark.util import inheritable_thread_target
 SEED = 42
 
 BOOSTED_PRESETS = {
-    # depth-5 trees with 80% row and 80% feature sampling
+    # all presets: depth-5 trees with 80% feature sampling; this one also samples 80% of the rows
     "balanced": dict(maxDepth=5, subsamplingRate=0.8, featureSubsetStrategy="0.8",
                      minInstancesPerNode=10, maxBins=32),
     # larger leaves: at least 20 rows per leaf, no row sampling (depth 5 allows 32 leaves)
-    "large_leaf": dict(maxDepth=5, subsamplingRate=1.0, featureSubsetStrategy="all",
+    "large_leaf": dict(maxDepth=5, subsamplingRate=1.0, featureSubsetStrategy="0.8",
                        minInstancesPerNode=20, maxBins=32),
-    # finer split search: 254 borders per feature, feature sampling
-    "fine_bins": dict(maxDepth=6, subsamplingRate=1.0, featureSubsetStrategy="0.8",
+    # finer split search: 254 borders per feature
+    "fine_bins": dict(maxDepth=5, subsamplingRate=0.8, featureSubsetStrategy="0.8",
                       minInstancesPerNode=20, maxBins=255),
 }
 # Spark's first boosting tree enters with weight 1 rather than the learning rate,
-# so unconstrained leaves overfit it. At least 10 rows per leaf (20 for the
-# deeper fine-bins trees) keeps the presets from memorising single rows.
+# so unconstrained leaves overfit it. At least 10 rows per leaf (20 where splits
+# are searched more finely) keeps the presets from memorising single rows.
 
 # Lighter settings for cross-validation: no sampling, library-default rates and leaf sizes.
 CV_BOOSTED_PRESETS = {

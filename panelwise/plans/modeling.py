@@ -43,7 +43,7 @@ _LOCK = threading.RLock()
 _LOCKS: dict = {}
 
 
-def _memo(spark: SparkSession, data_dir: str, name: str, build):
+def memo(spark: SparkSession, data_dir: str, name: str, build):
     """The result of ``build``, made once for each delivery of the panel; others can be built meanwhile."""
     key, version = (spark.sparkContext.applicationId, data_dir, name), delivery(spark, data_dir)
     with _LOCK:
@@ -51,8 +51,9 @@ def _memo(spark: SparkSession, data_dir: str, name: str, build):
     with own:
         if key not in _CACHE or _CACHE[key][0] != version:
             old = _CACHE.pop(key, (None, None))[1]
-            if isinstance(old, ModelFrame):
-                old.frame.unpersist()
+            for part in old if isinstance(old, tuple) else (old,):
+                if isinstance(part, ModelFrame):
+                    part.frame.unpersist()
             _CACHE[key] = version, build()
         return _CACHE[key][1]
 
@@ -106,7 +107,8 @@ def build_frame(rows: DataFrame, fit_rows: F.Column, scale_rows: F.Column,
     scaler, label_std = _scaler(filled.where(scale_rows), usable)
     vec = vectors(filled, usable, scaler)
     n = vec.count()
-    frame = vec.repartition(_partitions(n)).persist(StorageLevel.MEMORY_AND_DISK)
+    # rows are placed and ordered by their keys, so that a fit doesn't depend on rows that it leaves out
+    frame = vec.repartition(_partitions(n), *KEYS).sortWithinPartitions(*KEYS).persist(StorageLevel.MEMORY_AND_DISK)
     frame.count()
     return ModelFrame(frame, usable, medians, scaler, float(label_std))
 
@@ -116,7 +118,7 @@ def model_frame(spark: SparkSession, data_dir: str) -> ModelFrame:
     def build():
         rows = split_panel(spark, data_dir)
         return build_frame(rows, F.col("split") == "train", F.col("split") != "test")
-    return _memo(spark, data_dir, "frame", build)
+    return memo(spark, data_dir, "frame", build)
 
 
 def estimator(name: str, mf: ModelFrame, cv: bool = False):
@@ -128,22 +130,26 @@ def estimator(name: str, mf: ModelFrame, cv: bool = False):
     return mdl.boosted_trees(name, presets=mdl.CV_BOOSTED_PRESETS if cv else None)
 
 
-def fitted_models(spark: SparkSession, data_dir: str) -> dict:
-    """The five models fitted on train+validation rows (cached per session)."""
+def fitted_model(spark: SparkSession, data_dir: str, name: str):
+    """One model fitted on train+validation rows (kept for the session)."""
     def build():
         mf = model_frame(spark, data_dir)
-        tv = mf.frame.where(F.col("split") != "test")
-        jobs = {name: (lambda n=name: estimator(n, mf).fit(tv)) for name in MODELS}
-        return mdl.fit_all(jobs)
-    return _memo(spark, data_dir, "models", build)
+        return estimator(name, mf).fit(mf.frame.where(F.col("split") != "test"))
+    return memo(spark, data_dir, f"model {name}", build)
+
+
+def fitted_models(spark: SparkSession, data_dir: str) -> dict:
+    """The five models fitted on train+validation rows."""
+    model_frame(spark, data_dir)
+    return mdl.fit_all({name: (lambda n=name: fitted_model(spark, data_dir, n)) for name in MODELS})
 
 
-def _scored(model, frame: DataFrame) -> DataFrame:
+def scored(model, frame: DataFrame) -> DataFrame:
     return model.transform(frame).select(*KEYS, "split", "borough_name",
                                          F.col("label").alias("actual"), "prediction")
 
 
-def _metrics_by(scored: dict, part: F.Column) -> dict:
+def metrics_by(frames: dict, part: F.Column) -> dict:
     """Metrics of several scored frames in one job: {(name, part value): row}.
 
     The frames are stacked with their name and grouped by (name, part), so every
@@ -151,9 +157,9 @@ def _metrics_by(scored: dict, part: F.Column) -> dict:
     """
     stacked = reduce(DataFrame.unionByName, [
         df.select(F.lit(str(key)).alias("_name"), part.alias("_part"), "actual", "prediction")
-        for key, df in scored.items()])
+        for key, df in frames.items()])
     rows = met.regression_metrics(stacked, by=["_name", "_part"]).collect()
-    names = {str(key): key for key in scored}
+    names = {str(key): key for key in frames}
     return {(names[r["_name"]], r["_part"]): r for r in rows}
 
 
@@ -161,7 +167,7 @@ def evaluation(spark: SparkSession, data_dir: str) -> list[dict]:
     def build():
         mf = model_frame(spark, data_dir)
         models = fitted_models(spark, data_dir)
-        m = _metrics_by({name: _scored(model, mf.frame) for name, model in models.items()},
+        m = metrics_by({name: scored(model, mf.frame) for name, model in models.items()},
                         F.col("split") == "test")
         out = []
         for name in models:
@@ -169,7 +175,7 @@ def evaluation(spark: SparkSession, data_dir: str) -> list[dict]:
             out.append(dict(model=name, train_r2=tr["r2"] if tr else None, test_r2=te["r2"] if te else None,
                             rmse=te["rmse"] if te else None, mae=te["mae"] if te else None))
         return out
-    return _memo(spark, data_dir, "evaluation", build)
+    return memo(spark, data_dir, "evaluation", build)
 
 
 def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +212,7 @@ def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the linear baseline on the standardised scale, plus the intercept."""
     mf = model_frame(spark, data_dir)
-    model = fitted_models(spark, data_dir)[LINEAR]
+    model = fitted_model(spark, data_dir, LINEAR)
     coef = model.coefficients.toArray()
     rows = [(f, float(coef[i])) for i, f in enumerate(mf.features)] + [("(intercept)", float(model.intercept))]
     return spark.createDataFrame(rows, "feature string, coefficient double")
@@ -215,14 +221,14 @@ def train_elastic_net(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the best model for every usable panel row."""
     mf = model_frame(spark, data_dir)
-    model = fitted_models(spark, data_dir)[best_model_name(spark, data_dir)]
-    return _scored(model, mf.frame).select(*KEYS, "split", "actual", "prediction")
+    model = fitted_model(spark, data_dir, best_model_name(spark, data_dir))
+    return scored(model, mf.frame).select(*KEYS, "split", "actual", "prediction")
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     mf = model_frame(spark, data_dir)
     tv = mf.frame.where(F.col("split") != "test")
-    curve = mdl.learning_curve(fitted_models(spark, data_dir)["fine_bins"], tv)
+    curve = mdl.learning_curve(fitted_model(spark, data_dir, "fine_bins"), tv)
     return spark.createDataFrame([(i + 1, v) for i, v in enumerate(curve)], "round int, rmse double")
 
 
@@ -231,7 +237,7 @@ def builtin_importance(spark: SparkSession, data_dir: str, top: int = 15) -> Dat
     from pyspark.sql import Window
 
     mf = model_frame(spark, data_dir)
-    model = fitted_models(spark, data_dir)[best_model_name(spark, data_dir, trees_only=True)]
+    model = fitted_model(spark, data_dir, best_model_name(spark, data_dir, trees_only=True))
     df = spark.createDataFrame(split_importance(spark, model, mf.features), "feature string, importance double")
     ranked = df.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("importance").desc(), "feature")).cast("int"))
@@ -241,7 +247,7 @@ def builtin_importance(spark: SparkSession, data_dir: str, top: int = 15) -> Dat
 def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Path-dependent TreeSHAP of the best tree model on every test row."""
     mf = model_frame(spark, data_dir)
-    model = fitted_models(spark, data_dir)[best_model_name(spark, data_dir, trees_only=True)]
+    model = fitted_model(spark, data_dir, best_model_name(spark, data_dir, trees_only=True))
     test = mf.frame.where(F.col("split") == "test")
     return shap_values(spark, model, test, mf.features, KEYS).select(
         *KEYS, "feature", "attribution", "base_value")
@@ -266,7 +272,7 @@ def cv_scores(spark: SparkSession, data_dir: str, k: int = 5) -> list[dict]:
             for name in MODELS:
                 jobs[(name, fold)] = (lambda n=name, m=mf, t=train: estimator(n, m, cv=True).fit(t))
         fits = mdl.fit_all(jobs)
-        m = _metrics_by({(name, fold): _scored(model, frames[fold].frame.where(F.col("split") == "test"))
+        m = metrics_by({(name, fold): scored(model, frames[fold].frame.where(F.col("split") == "test"))
                          for (name, fold), model in fits.items()}, F.lit(True))
         out = []
         for name, fold in fits:
@@ -276,7 +282,7 @@ def cv_scores(spark: SparkSession, data_dir: str, k: int = 5) -> list[dict]:
             mf.frame.unpersist()
         fold_rows.unpersist()
         return out
-    return _memo(spark, data_dir, "cv", build)
+    return memo(spark, data_dir, "cv", build)
 
 
 def cross_validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -320,6 +326,13 @@ def feature_group_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
         Window.orderBy(F.col("drop").desc(), "feature_group")).cast("int"))
 
 
+def score_features(model, mf: ModelFrame, rows: DataFrame, keep: list[str]) -> DataFrame:
+    """Predictions for rows with raw feature columns; gaps are filled with the training medians."""
+    filled = rows.select(F.struct(*keep).alias("_keep"), *[
+        F.coalesce(F.col(f).cast("double"), F.lit(mf.medians[f])).alias(f"f_{f}") for f in mf.features])
+    return model.transform(vectors(filled, mf.features, mf.scaler)).select("_keep.*", "prediction")
+
+
 # --- forecast with the best model --------------------------------------------------------------------
 
 def forecast_burden(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,7 +345,7 @@ def forecast_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     mf = model_frame(spark, data_dir)
     best = best_model_name(spark, data_dir)
-    model = fitted_models(spark, data_dir)[best]
+    model = fitted_model(spark, data_dir, best)
     rows = panel(spark, data_dir).where((F.col("year") == LAST_YEAR) & F.col("borough_name").isNotNull())
     rows = rows.select("*", *[fn().alias(n) for n, fn in DERIVED_EXPRESSIONS.items()])
     seed_cols = [f for f in mf.features if f not in ("year", "covid_year")]
@@ -363,7 +376,7 @@ def scenario_forecasts(spark: SparkSession, data_dir: str, origins: list[int],
     same plan: the work grows with boroughs x origins, not with a driver loop.
     """
     mf = model_frame(spark, data_dir)
-    model = fitted_models(spark, data_dir)[best_model_name(spark, data_dir)]
+    model = fitted_model(spark, data_dir, best_model_name(spark, data_dir))
     rows = panel(spark, data_dir).where(F.col("year").isin(origins) & F.col("borough_name").isNotNull())
     rows = rows.select("*", *[fn().alias(n) for n, fn in DERIVED_EXPRESSIONS.items()])
     seed_cols = [f for f in mf.features if f not in ("year", "covid_year")]
