@@ -9,14 +9,17 @@ row reaches the driver.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelwise.functions.stats import adjust_skewness, ols_intercept, ols_slope, pearson, skewness_g1
 from panelwise.operators.comoments import pairwise_correlation
 from panelwise.operators.quantiles import exact_medians_wide, exact_quantiles
+from panelwise.session import stored
 
 
 def panel_overview(df: DataFrame, entity: str, period: str) -> DataFrame:
@@ -105,11 +108,48 @@ def histogram(df: DataFrame, col: str, bins: int = 45) -> DataFrame:
     return out.withColumn("density", F.col("count") / F.lit(n * width))
 
 
+def kernel_sums(values: DataFrame, by: Sequence[str], points: int) -> DataFrame:
+    """Sums of Gaussian kernels over the values of each group, at even grid points.
+
+    ``values`` has the columns ``_x``, ``_lo`` (first grid point), ``_step`` and ``_h`` (bandwidth). Each task adds
+    up its own values with NumPy and returns one row for each group and grid point.
+    """
+    by = list(by)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[tuple, np.ndarray] = {}
+
+        def rows() -> pa.RecordBatch:
+            keys = list(zip(*sums)) or [()] * len(by)
+            arrays = [pa.array([k for k in column for _ in range(points)], kind) for column, kind in zip(keys, types)]
+            return pa.RecordBatch.from_arrays(
+                [*arrays, pa.array(np.tile(np.arange(points, dtype=np.int32), len(sums))),
+                 pa.array(np.concatenate([*sums.values(), np.empty(0)]))], names=[*by, "point_index", "_s"])
+
+        types = []
+        for batch in batches:
+            types = [batch.column(c).type for c in by]
+            table = pa.Table.from_batches([batch]).to_pandas()
+            for key, own in table.groupby(by, dropna=False) if by else [((), table)]:
+                key, first = tuple(None if k != k else k for k in key), own.iloc[0]  # pandas has NaN for a missing key
+                grid = first["_lo"] + np.arange(points) * first["_step"]
+                x, total = own["_x"].to_numpy(), sums.setdefault(key, np.zeros(points))
+                for at in range(0, len(x), 2_000):
+                    total += np.exp(-((grid - x[at:at + 2_000, None]) / first["_h"]) ** 2 / 2).sum(axis=0)
+            if len(sums) > 10_000:
+                yield rows()
+                sums.clear()
+        if sums:
+            yield rows()
+
+    schema = values.select(*by, F.lit(0).alias("point_index"), F.lit(0.0).alias("_s")).schema
+    return values.select(*by, "_x", "_lo", "_step", "_h").mapInArrow(add_up, schema).groupBy(*by, "point_index").agg(F.sum("_s").alias("_s"))
+
+
 def kde(df: DataFrame, col: str, points: int = 300) -> DataFrame:
     """Gaussian kernel density on an even grid from min to max, Scott bandwidth.
 
-    Each value expands to the fixed grid inside its own task and partial sums
-    per grid point are merged map-side, so the shuffle is points x partitions.
+    Each task sums the kernels of its own values, so the shuffle is points x tasks.
     """
     spark = df.sparkSession
     values = df.select(F.col(col).alias("_x")).where(F.col("_x").isNotNull())
@@ -123,11 +163,7 @@ def kde(df: DataFrame, col: str, points: int = 300) -> DataFrame:
         return grid.withColumn("density", F.lit(None).cast("double"))
     h = sd * n ** (-0.2)
     norm = 1.0 / (n * h * math.sqrt(2 * math.pi))
-    contrib = values.select(F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.lit(points - 1)),
-        lambda i: F.exp(-F.pow((F.lit(lo) + i * F.lit(step) - F.col("_x")) / F.lit(h), 2) / 2)
-    )).alias("point_index", "_k"))
-    sums = contrib.groupBy("point_index").agg(F.sum("_k").alias("_s"))
+    sums = kernel_sums(values.select("_x", F.lit(lo).alias("_lo"), F.lit(step).alias("_step"), F.lit(h).alias("_h")), [], points)
     return grid.join(sums, "point_index", "left").select(
         "point_index", "x", (F.coalesce(F.col("_s"), F.lit(0.0)) * F.lit(norm)).alias("density"))
 
@@ -142,15 +178,10 @@ def violin_stats(df: DataFrame, col: str, by: str, points: int = 100) -> DataFra
     params = values.groupBy(by).agg(
         F.count("_x").alias("_n"), F.min("_x").alias("min"), F.max("_x").alias("max"),
         F.stddev_samp("_x").alias("_sd"))
-    params = params.withColumn("_h", F.col("_sd") * F.pow(F.col("_n"), F.lit(-0.2))).withColumn(
-        "_step", (F.col("max") - F.col("min")) / F.lit(points - 1))
+    params = stored(params.withColumn("_h", F.col("_sd") * F.pow(F.col("_n"), F.lit(-0.2))).withColumn(
+        "_step", (F.col("max") - F.col("min")) / F.lit(points - 1)), "violin-groups")
     medians = exact_quantiles(values, "_x", [by], [0.5], ["median"], None)
-    dens = values.join(params.select(by, "min", "_step", "_h"), by).where(F.col("_h") > 0).select(
-        by, F.posexplode(F.transform(
-            F.sequence(F.lit(0), F.lit(points - 1)),
-            lambda i: F.exp(-F.pow((F.col("min") + i * F.col("_step") - F.col("_x")) / F.col("_h"), 2) / 2)
-        )).alias("point_index", "_k"))
-    sums = dens.groupBy(by, "point_index").agg(F.sum("_k").alias("_s"))
+    sums = kernel_sums(values.join(params.select(by, F.col("min").alias("_lo"), "_step", "_h").where(F.col("_h") > 0), by), [by], points)
     grid = params.select(by, "_n", "min", "max", "_step", "_h", F.posexplode(
         F.sequence(F.lit(0), F.lit(points - 1))).alias("point_index", "_i"))
     out = grid.join(sums, [by, "point_index"], "left").join(medians, by, "left")
@@ -168,6 +199,7 @@ def box_stats(df: DataFrame, col: str, by: str, whis: float = 1.5) -> DataFrame:
         F.col("_x").isNotNull() & F.col(by).isNotNull())
     quart = exact_quantiles(values, "_x", [by], [0.25, 0.5, 0.75], ["q1", "median", "q3"], "n")
     quart = quart.withColumn("_iqr", F.col("q3") - F.col("q1"))
+    quart = stored(quart, "quartiles")
     fences = quart.select(by, (F.col("q1") - whis * F.col("_iqr")).alias("_lf"),
                           (F.col("q3") + whis * F.col("_iqr")).alias("_hf"))
     # The low whisker is the smallest value at or above the low fence, so a value lies

@@ -152,3 +152,12 @@ def test_student_t(spark, t, df, p):
     got = spark.range(1).select(student_t_two_sided_p(F.lit(t), F.lit(df)).alias("p")).first().p
     assert got == pytest.approx(p, abs=2e-4)
     assert not math.isnan(got)
+
+
+def test_kernel_sums_come_from_each_task_once(spark):
+    values = [(g, float(i * i % 17)) for g in ("a", None) for i in range(500)]
+    df = spark.createDataFrame(values, "g string, _x double").repartition(3).selectExpr("*", "0D AS _lo", "2D AS _step", "1.5D AS _h")
+    got = {(r["g"], r["point_index"]): r["_s"] for r in prof.kernel_sums(df, ["g"], 5).collect()}
+    assert len(got) == 10
+    for (g, i), total in got.items():
+        assert total == pytest.approx(sum(math.exp(-((2 * i - x) / 1.5) ** 2 / 2) for h, x in values if h == g))
