@@ -10,6 +10,7 @@ sequence, so only the last sequence of a shard can need padding.
 
 from __future__ import annotations
 
+import itertools
 import os
 import string
 import unicodedata
@@ -18,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,16 +27,30 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from panelwise.llm.tables import keep
 
+SEPARATES = np.zeros(256, bool)
+SEPARATES[[10, 32]] = True
+
+
+def _rest(texts: pa.StringArray, skip: np.ndarray) -> pa.StringArray:
+    """What is left of each string without its first ``skip`` bytes."""
+    ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    left = np.diff(ends) - skip
+    stops = np.cumsum(left)
+    at = np.arange(stops[-1] if len(left) else 0) + np.repeat(ends[1:] - stops, left)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[at]
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(np.append(0, stops).astype(np.int32)), pa.py_buffer(data))
+
+
 class WordEncoder:
-    """Token ids of texts (as little-endian unsigned 32-bit bytes), remembering words.
+    """Token ids of texts, remembering words.
 
-    For lower-casing byte-pair tokenizers that drop white space, never look across it
-    and mark the ends of words. Letters with or without punctuation after them, the
-    bulk of any text, skip the tokenizer's costly pattern matching. What was seen
-    lately is kept in two generations of about ``size`` words, which bounds memory.
+    Made for lower-casing byte-pair tokenizers that drop white space, never look across it
+    and mark the ends of words; for any other tokenizer, texts are encoded as a whole. Letters with or
+    without punctuation after them, the bulk of any text, skip the tokenizer's costly pattern
+    matching. Up to about ``size`` words are remembered, which bounds memory.
     """
 
-    def __init__(self, path: str, size: int = 250_000):
+    def __init__(self, path: str, size: int = 500_000):
         self.tokenizer, self.size = Tokenizer.from_file(path), size
         self.letters = Tokenizer(self.tokenizer.model)
         self.letters.pre_tokenizer = pre_tokenizers.Sequence([
@@ -42,51 +58,65 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         self.ends = np.zeros(max(self.tokenizer.get_vocab().values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-        self.stems: dict[str, bytes] = {}
-        self.other: dict[str, bytes] = {"": b""}
-
-    def _whole(self, text: str) -> bytes:
-        """Ids of anything, by the full tokenizer."""
-        if text not in self.other:
-            if len(self.other) > 50_000:
-                self.other = {"": b""}
-            ids = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-            self.other[text] = np.array(ids, "<u4").tobytes()
-        return self.other[text]
-
-    def _learn(self, words: set[str]) -> None:
-        parts = []
-        for word in words:
-            low = (word if word.isascii() else unicodedata.normalize("NFC", word)).lower()
-            stem = low.rstrip(string.punctuation)
-            # how a capital sigma is lowered depends on its place, and the tokenizer does not look there
-            if stem.isalpha() and "\N{GREEK CAPITAL LETTER SIGMA}" not in word:
-                parts.append((word, stem, low[len(stem):]))
-            else:
-                self.recent[word] = self._whole(word)
-        if len(self.stems) > self.size:
-            self.stems = {}
-        new = list({stem for _, stem, _ in parts}.difference(self.stems))
+        self.stems: dict[str, bytes] = {"": b""}
+        self.other: dict[str, bytes] = {}
+        trial = ["The  quick\nBrown fox, it's 12.5 (\N{LATIN SMALL LETTER E WITH ACUTE}t\N{LATIN SMALL LETTER E WITH ACUTE}) a-b!"]
+        self.by_word = bool(self.ends.any()) and self._by_word(trial) == self._by_text(trial)
+
+    def _by_text(self, texts: list[str]) -> list[bytes]:
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, stems: set[str], others: set[str]) -> None:
+        new = list(stems.difference(self.stems))
+        if len(self.stems) + len(new) > self.size:
+            self.stems, new = {"": b""}, list(stems)
         for at in range(0, len(new), 2_000):
             some = new[at:at + 2_000]
             ids = np.array(self.letters.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
             data, stops = ids.tobytes(), (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
             self.stems.update(zip(some, (data[a:b] for a, b in zip([0, *stops], stops))))
-        stems, whole = self.stems, self._whole
-        self.recent.update((word, stems[stem] + whole(tail)) for word, stem, tail in parts)
+        new = list(others.difference(self.other))
+        if len(self.other) + len(new) > self.size // 5:
+            self.other, new = {}, list(others)
+        self.other.update(zip(new, self._by_text(new)))
+
+    def _words(self, words: pa.StringArray) -> pa.Array:
+        """The ids of distinct words."""
+        low = pc.ascii_lower(words)
+        foreign = ~pc.string_is_ascii(words).to_numpy(zero_copy_only=False)
+        # strings leave and enter Arrow through NumPy, as to_pylist() makes an object of its own for each
+        texts = words.filter(pa.array(foreign)).to_numpy(zero_copy_only=False).tolist()
+        lowered = pa.array([unicodedata.normalize("NFC", t).lower() for t in texts], pa.string())
+        low = pc.replace_with_mask(low, pa.array(foreign), lowered)
+        stem = pc.ascii_rtrim(low, characters=string.punctuation)
+        plain = pc.utf8_is_alpha(stem).to_numpy(zero_copy_only=False)
+        # how a capital sigma is lowered depends on its place, and the tokenizer does not look there
+        plain[np.flatnonzero(foreign)[["\N{GREEK CAPITAL LETTER SIGMA}" in t for t in texts]]] = False
+        mask = pa.array(plain)
+        tail = pc.if_else(mask, _rest(low, pc.binary_length(stem).to_numpy()), words).dictionary_encode()
+        stem = pc.if_else(mask, stem, "").dictionary_encode()
+        stems, tails = (x.dictionary.to_numpy(zero_copy_only=False).tolist() for x in (stem, tail))
+        self._learn(set(stems) - {""}, set(tails))
+        known = (pa.array([ids[t] for t in own], pa.binary()) for ids, own in ((self.stems, stems), (self.other, tails)))
+        return pc.binary_join_element_wise(*(k.take(x.indices) for k, x in zip(known, (stem, tail))), b"")
+
+    def _by_word(self, texts: list[str]) -> list[bytes]:
+        coded = [t.encode() for t in texts]
+        data = np.frombuffer(b"\n".join(coded) + b"\n", np.uint8)
+        letter = ~SEPARATES[data]
+        edges = np.flatnonzero(np.diff(letter.view(np.int8), prepend=0))
+        starts, stops = edges[::2], edges[1::2]
+        offsets = np.append(0, np.cumsum(stops - starts)).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[letter])).dictionary_encode()
+        ids = self._words(words.dictionary).take(words.indices)  # the ids of all words, end to end
+        ends = np.frombuffer(ids.buffers()[1], np.int32)[ids.offset:ids.offset + len(ids) + 1]
+        whole = memoryview(ids.buffers()[2] or b"")
+        at = ends[np.searchsorted(starts, np.append(0, np.cumsum([len(c) + 1 for c in coded])))].tolist()
+        return [bytes(whole[a:b]) for a, b in zip(at, at[1:])]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.recent) > self.size:
-            self.older, self.recent = self.recent, {}
-        new = set().union(*split).difference(self.recent)
-        known = {w for w in new if w in self.older}
-        self.recent.update((w, self.older[w]) for w in known)
-        self._learn(new - known)
-        get = self.recent.__getitem__
-        return [b"".join(map(get, words)) for words in split]
+        """The ids of each text as little-endian unsigned 32-bit bytes."""
+        return self._by_word(texts) if self.by_word else self._by_text(texts)
 
 
 @lru_cache(maxsize=1)
@@ -109,12 +139,19 @@ class Bm25Index:
         times = np.diff(first, append=len(keys))
         terms, self.docs = np.divmod(keys[first], n)
         self.starts = np.searchsorted(terms, np.arange(terms[-1] + 2))
-        every, found, mean = whole or (n, np.diff(self.starts), sizes.mean())
-        rarity = np.maximum(np.log((every - found + 0.5) / (found + 0.5)), 0)
+        self.whole = every, found, mean = whole or (n, np.diff(self.starts), sizes.mean())
+        rarity = np.maximum(np.log((every - found + 0.5) / (found + 0.5)), 0)[:len(self.starts) - 1]
         self.useful = rarity > 0
         self.weights = rarity[terms] * times * (k1 + 1) / (times + k1 * (1 - b + b * sizes[self.docs] / mean))
         self.n = n
 
+    def table(self, vocabulary: int) -> np.ndarray:
+        """The weights of every text (columns) for every token id (rows), for an index over few texts."""
+        whole = np.zeros((vocabulary, self.n), np.float32)
+        terms = np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
+        whole[terms, self.docs] = np.where(self.useful[terms], self.weights, 0)
+        return whole
+
     def scores(self, text: np.ndarray) -> np.ndarray:
         """Similarity of every text to this one."""
         terms = np.unique(text)
@@ -141,6 +178,11 @@ def fill_sequences(texts: list[np.ndarray], length: int, table: tuple[int, np.nd
     tails = [texts[i][at:] for i, at in rests]
     index, free, seed, cut = Bm25Index(tails, table), np.ones(len(rests), bool), 0, 0
     while seed is not None:
+        free[seed] = True
+        if 2 * free.sum() < len(free):  # an index without the used texts gives the same scores sooner
+            left = np.flatnonzero(free)
+            rests, tails, seed = [rests[i] for i in left], [tails[i] for i in left], int(np.searchsorted(left, seed))
+            index, free = Bm25Index(tails, index.whole), np.ones(len(left), bool)
         free[seed] = False
         i, at = rests[seed]
         sequence, room = [(i, at + cut, len(texts[i]))], length - (len(tails[seed]) - cut)
@@ -187,18 +229,20 @@ def pack_documents(docs: DataFrame, length: int = 4096, end_id: int = 2, tokeniz
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Token ids and the most similar sample of every document; last, with sample -1, the counts for the index."""
-        encoder, index = _encoder(path), Bm25Index(sampled) if sampled else None
-        found, texts, tokens, schema = np.zeros(max(len(encoder.ends), end_id + 1), np.int64), 0, 0, None
+        encoder = _encoder(path)
+        vocabulary = max(len(encoder.ends), end_id + 1)
+        weights = Bm25Index(sampled).table(vocabulary) if sampled else np.zeros((vocabulary, 1), np.float32)
+        found, texts, tokens, schema = np.zeros(vocabulary, np.int64), 0, 0, None
         for batch in batches:
             schema = pa.schema([batch.schema.field(0), ("row", pa.int64()), ("sample", pa.int32()), ("ids", pa.binary())])
-            for at in range(0, batch.num_rows, 256):
-                some, nearest = batch.slice(at, 256), []
+            for at in range(0, batch.num_rows, 2_048):
+                some, nearest = batch.slice(at, 2_048), []
                 coded = [data + end for data in encoder.encode([t or "" for t in some.column(1).to_pylist()])]
                 for rest in map(tail, coded):
                     terms = np.unique(rest)
                     found[terms] += 1
                     texts, tokens = texts + (len(rest) > 0), tokens + len(rest)
-                    nearest.append(int(index.scores(terms).argmax()) if index else 0)
+                    nearest.append(int(weights[terms].sum(axis=0).argmax()))
                 yield pa.RecordBatch.from_arrays([some.column(0), some.column(2), pa.array(nearest, pa.int32()), pa.array(
                     coded, pa.binary())], schema=schema)
         if schema:
