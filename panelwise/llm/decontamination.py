@@ -15,6 +15,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelwise.llm.tables import keep
+
 #: Everything in ASCII that is neither a digit nor a lower-case letter, after lower-casing.
 SEPARATORS = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 
@@ -24,7 +26,7 @@ def words_of(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     lower = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(
         F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
-    return F.split(F.regexp_replace(lower, "^" + SEPARATORS + "|" + SEPARATORS + "$", ""), SEPARATORS)
+    return F.split(F.regexp_replace(lower, "^" + SEPARATORS + "|" + SEPARATORS + r"\z", ""), SEPARATORS)
 
 
 def _with_words(df: DataFrame, text_col: str, *columns: Column) -> DataFrame:
@@ -61,8 +63,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, max_p
     items with a null id still count as hits but are not listed; repeated rows are
     judged one by one; other columns are ignored; an empty benchmark hits nothing.
     """
-    windows = item_windows(benchmark, window, item_col, item_text_col).persist()
-    vocabulary = windows.select(F.explode("window").alias("word")).distinct().persist()
+    # written with their numbers, which a repeated task could otherwise give to other windows
+    windows = keep(item_windows(benchmark, window, item_col, item_text_col).withColumn("_key", F.monotonically_increasing_id()), "windows")
+    vocabulary = keep(windows.select(F.explode("window").alias("word")).distinct(), "window-words")
     texts = _with_words(docs, text_col, F.monotonically_increasing_id().alias("_row"), F.col(id_col).alias("_id"))
     spoken = texts.select(F.explode("_words").alias("word"))
     seen = None
@@ -70,13 +73,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, max_p
         found = spoken.join(F.broadcast(part), "word").groupBy("word").agg(F.count("*").alias("n"))
         seen = found if seen is None else seen.unionByName(found)
 
-    each = windows.withColumn("_key", F.monotonically_increasing_id()).select(
+    each = windows.select(
         "*", F.posexplode("window").alias("place", "word")).join(seen, "word")
     # a window with a word that no document has cannot occur: it has fewer counted words than words
     rarest = each.groupBy("_key").agg(
         F.first("item_id").alias("item_id"), F.first("window").alias("window"), F.count("*").alias("known"),
         F.min(F.struct("n", "word", "place")).alias("rare")).filter(F.col("known") == F.size("window"))
-    probes = rarest.select(F.col("rare.word").alias("word"), F.col("rare.place").alias("place"), "item_id", "window").persist()
+    probes = keep(rarest.select(F.col("rare.word").alias("word"), F.col("rare.place").alias("place"), "item_id", "window"), "probes")
 
     # every document also sends an end mark (no word is empty), which always joins and so keeps its row
     ended = texts.select("*", F.posexplode(F.concat("_words", F.array(F.lit("")))).alias("at", "word"))
@@ -94,10 +97,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 13, max_p
                                F.when(F.col("word") != "", F.struct(start.alias("start"), F.size("window").alias("n"))).alias("hit"))
         hits = joined if hits is None else hits.unionByName(joined)
     gathered = hits.groupBy("_row").agg(
-        F.first("_id", ignorenulls=True).alias(id_col), F.max("n_words").cast("long").alias("n_words"),
+        F.first("_id", ignorenulls=True).alias("_id"), F.max("n_words").cast("long").alias("n_words"),
         F.collect_set("hit").alias("_hits"), F.array_sort(F.collect_set("item_id")).alias("items"))
     covered = F.array_distinct(F.flatten(F.transform(
         "_hits", lambda h: F.sequence(h["start"], h["start"] + h["n"] - 1))))
     counted = gathered.withColumn("n_hit", F.size(covered).cast("long"))
-    return counted.select(id_col, "n_words", "n_hit", "items", (
+    return counted.select(F.col("_id").alias(id_col), "n_words", "n_hit", "items", (
         (F.col("n_hit") > 0) & (100 * F.col("n_hit") >= max_percent * F.col("n_words"))).alias("contaminated"))

@@ -108,6 +108,17 @@ def order_rules(measured: DataFrame, rules: tuple[Rule, ...] = RULES, sample_row
     return sorted(rules, key=lambda r: -gain[r.name])
 
 
+def _judged(docs: DataFrame, rules: tuple[Rule, ...], min_words: int, max_repeat_percent: int, sample_rows: int) -> DataFrame:
+    """The measures and verdict of each text, in the column ``text``, beside the other columns."""
+    measured = text_measures(docs)
+    measured = measured.withColumn("base_failed", (F.col("n_words") < min_words) | (
+        100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
+    verdict = F.when(F.col("base_failed"), False)
+    for rule in order_rules(measured, rules, sample_rows):
+        verdict = verdict.when(F.expr(rule.fails), False)
+    return measured.withColumn("kept", verdict.otherwise(True))
+
+
 def judge_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words: int = 50,
                     max_repeat_percent: int = 50, sample_rows: int = 2_000, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
@@ -119,13 +130,18 @@ def judge_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words:
     repeated row is judged by itself; other columns are ignored; an empty table
     gives an empty result.
     """
-    measured = text_measures(docs.select(F.col(id_col), F.col(text_col).alias("text")))
-    measured = measured.withColumn("base_failed", (F.col("n_words") < min_words) | (
-        100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
-    verdict = F.when(F.col("base_failed"), False)
-    for rule in order_rules(measured, rules, sample_rows):
-        verdict = verdict.when(F.expr(rule.fails), False)
+    judged = _judged(docs.select(F.col(id_col), F.col(text_col).alias("text")), rules, min_words, max_repeat_percent, sample_rows)
     # written once, so that a filter on a verdict does not repeat the measuring inside it
-    return keep(measured.withColumn("kept", verdict.otherwise(True)).select(
+    return keep(judged.select(
         id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"),
         "verdicts")
+
+
+def drop_rejected(docs: DataFrame, rules: tuple[Rule, ...] = RULES, min_words: int = 50, max_repeat_percent: int = 50,
+                  sample_rows: int = 2_000, text_col: str = "text") -> DataFrame:
+    """The documents that ``judge_documents`` keeps, columns unchanged, in one pass over them."""
+    rows = docs.select(F.struct(*(f"`{c}`" for c in docs.columns)).alias("document"), F.col(text_col).alias("text"))
+    judged = _judged(rows, rules, min_words, max_repeat_percent, sample_rows)
+    # a filter can't move below a running number, where it would repeat the measuring inside it
+    numbered = judged.select("document", "kept", F.monotonically_increasing_id().alias("number"))
+    return numbered.filter(F.col("kept") & (F.col("number") >= 0)).select("document.*")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelwise.llm.components import connected_components
-from panelwise.llm.tables import keep
+from panelwise.llm.tables import keep, leave_out, tell_apart
 
 PIVOTS = np.random.default_rng(64).integers(0, 2**64, 16, dtype=np.uint64)
 #: The bits of a byte, each in a byte of its own, so that 255 of them can be summed at once.
@@ -160,9 +160,9 @@ def near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3, id_col:
 def drop_near_duplicates(docs: DataFrame, words: int = 3, max_bits: int = 3, text_col: str = "text") -> DataFrame:
     """The documents, columns unchanged, with one row left of every group of near duplicates.
 
-    Rows are told apart by a number of their own, so null and repeated ids are no
-    matter. The first row of a group in table order stays.
+    Rows are told apart by their place in the table, so null and repeated ids are no matter, nor are the names
+    of other columns. Of a group the first row in one file stays.
     """
-    numbered = keep(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    groups = near_duplicates(numbered, words, max_bits, "_row", text_col)
-    return numbered.join(groups.filter("_row != component_id").select("_row"), "_row", "left_anti").select(*docs.columns)
+    rows, row = tell_apart(docs)
+    groups = near_duplicates(rows, words, max_bits, row, text_col)
+    return leave_out(rows, groups.filter(F.col(row) != F.col("component_id")), row)
