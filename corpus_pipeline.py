@@ -2,28 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelwise.llm import decontamination, line_dedup, packing, quality_rules, simhash_dedup
-from panelwise.llm.tables import keep, read
-
-
-def _without(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], bad: str) -> DataFrame:
-    """The documents without a bad verdict. ``judge`` tells rows apart by their number ``_number``, as ids may be null or repeat."""
-    numbered = keep(docs.withColumn("_number", F.monotonically_increasing_id()), "numbered")
-    return numbered.join(judge(numbered).filter(bad).select("_number"), "_number", "left_anti").select(*docs.columns)
+from panelwise.llm.tables import keep, leave_out, read, tell_apart
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return _without(docs, lambda rows: quality_rules.judge_documents(rows, id_col="_number"), "not kept")
+    """Documents that pass the quality rules; null and empty texts don't, and repeated rows are judged one by one."""
+    return quality_rules.drop_rejected(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the long lines that many of them repeat."""
+    """Documents without the long lines that many of them repeat; null texts stay null."""
     left = line_dedup.drop_repeated_lines(docs)
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.when(F.col("lines_dropped") > 0, F.length("text")).otherwise(
@@ -32,19 +24,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of every group of near duplicates."""
+    """One document of every group of near duplicates; all texts without a word are one group."""
     return simhash_dedup.drop_near_duplicates(docs)
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without benchmark passages."""
-    benchmark = read(spark, sf_dir, "benchmark")
-    return _without(docs, lambda rows: keep(decontamination.find_passages(rows, benchmark, id_col="_number"), "passages"),
-                    "contaminated")
+    """Documents without benchmark passages; null and empty texts have none and stay."""
+    rows, row = tell_apart(docs)
+    found = decontamination.find_passages(rows, read(spark, sf_dir, "benchmark"), id_col=row)
+    return leave_out(rows, found.filter("contaminated"), row)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents in training sequences."""
+    """The pieces of all documents in training sequences; null texts give their end token alone."""
     return packing.pack_documents(docs)
 
 
