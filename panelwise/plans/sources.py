@@ -30,15 +30,14 @@ ROLLUP_MEASURES = ["median_hh_income", "renter_median_income", "median_gross_ren
 
 # --- filings -------------------------------------------------------------------------------
 
-def ingest_eviction_filings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest delivered version of every filing, merged into a versioned filings table.
+def ingest_eviction_filings(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Latest delivered version of every filing, merged into the filings table at ``table``.
 
-    The delivery is read with an explicit schema and upserted into a table in
-    the shared folder (newer ``ingested_at`` wins); the committed version is
-    returned, so a re-run or a resumed run yields the same table.
+    The delivery is read with an explicit schema and upserted (newer ``ingested_at`` wins).
+    Deliveries may come in any order and more than once, also after a run that stopped half
+    way. Without ``table``, a new one is started in the shared folder.
     """
-    table = scratch_path(spark, "filings")
-    return ingest.merge_filings(spark, read_table(spark, data_dir, "eviction_filings"), table)
+    return ingest.merge_filings(spark, read_table(spark, data_dir, "eviction_filings"), table or scratch_path(spark, "filings"))
 
 
 def latest_filings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,10 +163,12 @@ FROM j GROUP BY borough_name"""
 
 # --- survey and crosswalk --------------------------------------------------------------------
 
-def ingest_tract_survey(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Latest release per (tract_id, year), upserted into a versioned survey table."""
-    table = scratch_path(spark, "survey")
-    return ingest.merge_survey(spark, read_table(spark, data_dir, "tract_survey"), table)
+def ingest_tract_survey(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Latest release per (tract_id, year), upserted into the survey table at ``table``.
+
+    Without ``table``, a new one is started in the shared folder.
+    """
+    return ingest.merge_survey(spark, read_table(spark, data_dir, "tract_survey"), table or scratch_path(spark, "survey"))
 
 
 def latest_survey(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ SURVEY_COLUMNS = [f.name for f in SCHEMAS["tract_survey"].fields]
 
 
 def normalise_status(c: str = "filing_status") -> F.Column:
-    return F.lower(F.trim(F.col(c)))
+    return F.lower(F.btrim(F.col(c), F.lit(" \t\n\x0b\f\r")))
 
 
 def latest_filings(raw: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def split_crosswalk(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # --- versioned table commits -------------------------------------------------------------
 
-_VERSION = re.compile(r"^v(\d{6})$")
+_VERSION = re.compile(r"^v(\d{6})-\w+$")
 COMMIT_MARKER = "_SUCCESS"
 
 
@@ -110,10 +111,12 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(root)) if fs.exists(root) else []
 
 
-def committed_versions(spark: SparkSession, table_path: str) -> list[int]:
-    """Version numbers whose write finished (Spark's job commit marker is present)."""
-    return [int(m.group(1)) for name in folder_names(spark, table_path)
-            if (m := _VERSION.match(name)) and is_written(spark, os.path.join(table_path, name))]
+def committed_versions(spark: SparkSession, table_path: str) -> dict[int, str]:
+    """Numbers and folders of the versions whose write finished (Spark's job commit marker is present)."""
+    found = {int(m.group(1)): os.path.join(table_path, name)
+             for name in folder_names(spark, table_path) if (m := _VERSION.match(name))
+             and is_written(spark, os.path.join(table_path, name))}
+    return dict(sorted(found.items()))
 
 
 def read_current(spark: SparkSession, table_path: str, schema=None) -> DataFrame | None:
@@ -122,21 +125,19 @@ def read_current(spark: SparkSession, table_path: str, schema=None) -> DataFrame
     if not versions:
         return None
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(os.path.join(table_path, f"v{versions[-1]:06d}"))
+    return reader.parquet(versions[max(versions)])
 
 
 def commit_version(df: DataFrame, table_path: str, version: int | None = None) -> str:
     """Write ``df`` as the next version of the table.
 
-    A version counts only once Spark has committed the whole write, so an
-    interrupted run leaves no partial version for readers.
+    A version counts only once Spark has committed the whole write, so an interrupted run
+    leaves no partial version for readers. Each attempt has a folder of its own.
     """
-    spark = df.sparkSession
     if version is None:
-        existing = committed_versions(spark, table_path)
-        version = (existing[-1] + 1) if existing else 1
-    target = os.path.join(table_path, f"v{version:06d}")
-    df.write.mode("overwrite").parquet(target)
+        version = max(committed_versions(df.sparkSession, table_path), default=0) + 1
+    target = os.path.join(table_path, f"v{version:06d}-{uuid.uuid4().hex[:8]}")
+    df.write.parquet(target)
     return target
 
 
