@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,8 +67,14 @@ def text_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     return lm_score.score_documents(read(spark, data_dir, "documents"), held_out=id_class(10) == 0)
 
 
-def pseudonymous_documents(spark: SparkSession, data_dir: str, key: str = "documents") -> DataFrame:
-    """All documents with personal numbers, dates and addresses replaced by linked pseudonyms."""
+def pseudonymous_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """All documents with personal numbers, dates and addresses replaced by linked pseudonyms.
+
+    Whoever has the key can undo them. It comes from the caller or the session's setting
+    ``spark.panelwise.pseudonymKey``. Without either, a random one is used and forgotten, so
+    that pseudonyms are linked within this result alone.
+    """
+    key = key or spark.conf.get("spark.panelwise.pseudonymKey", None) or os.urandom(32).hex()
     return pseudonyms.pseudonymize_documents(read(spark, data_dir, "documents").select("doc_id", "text"), key)
 
 

@@ -29,25 +29,27 @@ def pieces(word: str) -> Iterator[str]:
 
 
 class LanguageModel:
-    """Log frequencies of words and n-grams, a column for each language."""
+    """Log frequencies of words and n-grams, a column for each language.
 
-    def __init__(self, counts: dict[str, dict[str, int]], languages: list[str], smoothing: float = 0.5):
-        self.languages, self.words, self.grams = languages, {}, {}
-        table = np.array([[own.get(lang, 0) for lang in languages] for own in counts.values()], float).reshape(
-            len(counts), len(languages))
-        kinds = np.array([int(term[0]) for term in counts], int)  # 0: words
+    ``counts`` has a row for each of the distinct ``terms`` and a column for each language. A term
+    is a word after the digit 0, or an n-gram after its length.
+    """
+
+    def __init__(self, terms: list[str], counts: np.ndarray, languages: list[str], smoothing: float = 0.5):
+        self.languages, self.table = languages, counts + smoothing
+        kinds = np.array([int(term[0]) for term in terms], int)
         for kind in range(LONGEST + 1):
-            own = table[kinds == kind] + smoothing
-            table[kinds == kind] = np.log(own / own.sum(axis=0))
-        for term, row in zip(counts, table):
-            (self.words if term[0] == "0" else self.grams)[term[1:]] = row
+            own = self.table[kinds == kind]
+            self.table[kinds == kind] = np.log(own / own.sum(axis=0))
+        self.words = {term[1:]: i for i, term in enumerate(terms) if term[0] == "0"}
+        self.grams = {term[1:]: i for i, term in enumerate(terms) if term[0] != "0"}
         self.places: dict[str, int] = {}
         self.evidence: list[np.ndarray] = []
 
     def word(self, word: str) -> np.ndarray:
         """Evidence of one word for each language."""
         if word in self.words:
-            return self.words[word]
+            return self.table[self.words[word]]
         marked, total, kinds = f"<{word}>", np.zeros(len(self.languages)), 0
         for at in range(0, len(marked), 4_096):  # scripts without blanks have long runs of letters
             found = []
@@ -57,7 +59,7 @@ class LanguageModel:
                         found.append(row)
                         break
             if found:
-                total, kinds = total + np.array(found).sum(axis=0), kinds + len(found)
+                total, kinds = total + self.table[found].sum(axis=0), kinds + len(found)
         return 2 * total / max(kinds, 1)
 
     def scores(self, texts: list[str | None]) -> list[tuple[str, float]]:
@@ -80,11 +82,11 @@ class LanguageModel:
         return out
 
 
-def learn_languages(docs: DataFrame, max_docs: int = 5_000, max_terms: int = 60_000, id_col: str = "doc_id",
-                    text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
+def learn_languages(docs: DataFrame, max_docs: int = 5_000, id_col: str = "doc_id", text_col: str = "text",
+                    lang_col: str = "lang") -> LanguageModel:
     """Fit a model on about ``max_docs`` of the labelled documents, chosen by a hash of the id.
 
-    It keeps the ``max_terms`` most frequent words and as many n-grams.
+    It keeps all words and n-grams of theirs.
     """
     known = docs.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
     n = known.select(lang_col).count()
@@ -105,15 +107,12 @@ def learn_languages(docs: DataFrame, max_docs: int = 5_000, max_terms: int = 60_
                      pa.array(terms.values(), pa.int64())], names=["lang", "term", "n"])
 
     counts = known.select(F.col(lang_col).cast("string"), text_col).mapInArrow(count, "lang string, term string, n long")
-    terms = counts.groupBy("term", "lang").agg(F.sum("n").alias("n")).groupBy("term").agg(
-        F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("n"))
-    terms = terms.persist()
-    try:
-        rows = [r for words in (True, False) for r in terms.filter(F.col("term").startswith("0") == words).orderBy(
-            F.desc("total"), "term").limit(max_terms).select("term", "n").collect()]
-    finally:
-        terms.unpersist()
-    return LanguageModel({r["term"]: r["n"] for r in rows}, sorted({lang for r in rows for lang in r["n"]}))
+    found = counts.groupBy("term", "lang").agg(F.sum("n").alias("n")).toArrow()
+    terms, langs = (found.column(c).combine_chunks().dictionary_encode() for c in ("term", "lang"))
+    order = np.argsort(names := np.array(langs.dictionary.to_pylist(), object))
+    table = np.zeros((len(terms.dictionary), len(order)))
+    table[terms.indices.to_numpy(), np.argsort(order)[langs.indices.to_numpy()]] = found.column("n").to_numpy()
+    return LanguageModel(terms.dictionary.to_pylist(), table, names[order].tolist())
 
 
 def identify_languages(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -121,8 +120,8 @@ def identify_languages(docs: DataFrame, training: Column, id_col: str = "doc_id"
     """``lang_pred`` and ``score`` for every document, learned from the rows where ``training`` holds.
 
     Predictions use the text alone. Texts that are null or have no letter, and all
-    texts if nothing could be learned, get ``und`` and 0. Repeated rows get equal
-    results; other columns are ignored; an empty table gives an empty result.
+    texts if nothing could be learned, get ``und`` and 0. Among equally likely languages the
+    first in alphabetical order wins. Texts are read whole. Repeated rows get equal results; other columns are ignored; an empty table gives an empty result.
     """
     model = docs.sparkSession.sparkContext.broadcast(learn_languages(
         docs.filter(training), max_docs, id_col=id_col, text_col=text_col, lang_col=lang_col))

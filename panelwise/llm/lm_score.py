@@ -47,10 +47,16 @@ def levels_of(counts: np.ndarray) -> np.ndarray:
     return (np.log(counts) / np.log(BASE) + 1e-9).astype(np.uint8) + np.uint8(1)
 
 
-def middles() -> np.ndarray:
-    """For each level the count in its middle, which is exact for counts up to 3; zero for what is not held."""
+def bounds() -> tuple[np.ndarray, np.ndarray]:
+    """For each level the least and the greatest count, equal up to 3; zero for what is not held."""
     edges = np.ceil(BASE ** np.arange(100) - 1e-6)
-    return np.append(0, np.sqrt(edges[:-1] * (edges[1:] - 1)))
+    return np.append(0, edges[:-1]), np.append(0, edges[1:] - 1)
+
+
+def frequencies(kinds: np.ndarray) -> np.ndarray:
+    """The probability of a word of each level, which add up to 1 over ``kinds`` words of each and an unknown one."""
+    count = np.sqrt(np.prod(bounds(), axis=0)) + 0.1
+    return count / (count @ kinds + 0.1)
 
 
 class CountFilter:
@@ -182,28 +188,28 @@ def word_counts(grams: DataFrame) -> DataFrame:
     return keep(grams.select("words", "times").mapInArrow(unpack, "key long, n long"), "words")
 
 
-def ratios(levels: pa.Array, total: int, kinds: int, own: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def ratios(levels: pa.Array, alone: np.ndarray, own: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each token: log10 of its word's probability, the pair's as a multiple of it, and the level of the word before.
 
-    ``levels`` has two bytes for each token of a text, the levels of its word and of its pair. ``own``
-    occurrences are taken out of the counts.
+    ``levels`` has two bytes for each token of a text, the levels of its word and of its pair, and ``alone``
+    a probability for each level of words. ``own`` occurrences are taken out of the counts. A pair counts as
+    the least of its level and the word before as the greatest, so the shares after a word add up to at most 1.
     """
     q, together = np.frombuffer(b"".join(levels.to_pylist()), np.uint8).reshape(-1, 2).T
-    count = middles()
-    alone = (count + 0.1) / (total + 0.1 * (kinds + 1))
+    least, greatest = bounds()
     before = np.roll(q, 1)  # every text ends with an end, which also stands before the next one's first word
-    pair = np.maximum(count - own, 0)[together] / np.maximum(count - own, 1)[before]
+    pair = np.maximum(least - own, 0)[together] / np.maximum(greatest - own, 1)[before]
     return np.log10(alone)[q], np.minimum(pair, 1) / alone[q], np.minimum(before, CLASSES - 1).astype(np.int64)
 
 
-def fit_weights(training: DataFrame, total: int, kinds: int) -> np.ndarray:
+def fit_weights(training: DataFrame, alone: np.ndarray) -> np.ndarray:
     """The pair's weight for each level of the word before, by expectation maximisation over the column ``levels``."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(CLASSES * BINS, np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, 1_024):
-                _, ratio, q = ratios(batch.column(0).slice(at, 1_024), total, kinds, 1)
+                _, ratio, q = ratios(batch.column(0).slice(at, 1_024), alone, 1)
                 bins = np.clip(np.log2(np.maximum(ratio, 2.0**-11)) * 3 + 31, 0, BINS - 1).astype(np.int64)
                 found += np.bincount(q * BINS + bins, minlength=len(found))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(found))), pa.array(found)], names=["cell", "n"])
@@ -302,13 +308,17 @@ def score_documents(docs: DataFrame, held_out: Column, max_filter_bytes: int = 1
         bits = context.broadcast(fill_blocks(grams, first, min(blocks, ranges - first), block_bytes))
         seen = keep(seen.mapInArrow(look_up(bits, first, last), (counted if last else seen).schema), "levels")
         bits.destroy()
-    weights = fit_weights(seen.filter(~F.col("held_out")), total, kinds)
+    per_level = np.zeros(100)
+    for row in words.groupBy(F.floor(F.log("n") / float(np.log(BASE)) + 1e-9).cast("int").alias("level")).count().collect():
+        per_level[row["level"] + 1] = row["count"]
+    frequency = frequencies(per_level)
+    weights = fit_weights(seen.filter(~F.col("held_out")), frequency)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 1_024):
                 batch = whole.slice(at, 1_024)
-                alone, ratio, q = ratios(batch.column(6), total, kinds, 0)
+                alone, ratio, q = ratios(batch.column(6), frequency, 0)
                 counts = batch.column(3).to_numpy()
                 value = np.add.reduceat(alone + np.log10(1 - weights[q] + weights[q] * ratio), np.cumsum(counts) - counts)
                 yield pa.RecordBatch.from_arrays([*batch.columns[:6], pa.array(value)], names=[*batch.schema.names[:6], "score"])

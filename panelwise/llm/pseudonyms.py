@@ -2,8 +2,8 @@
 
 A value found in a text becomes a number within the range of its format, a keyed
 Feistel network permutes that range, and the result is written back in the same
-format: a card number stays as valid as it was, a date stays a date, separators
-stay where they were. The mapping is one to one and depends on the value, its
+format: a card number stays valid, a date stays a date, separators stay where they
+were. The mapping is one to one and depends on the value, its
 format and the key alone, so equal values stay linked across documents.
 """
 
@@ -25,16 +25,19 @@ FIRST_DAY, LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099,
 PATTERN = re.compile(r"""
     (?P<email>(?<![\w.+-])[\w.+-]{1,64}@(?=[\w-]{1,63}\.[\w.-]{1,190}))
   | (?P<secret>(?<![0-9A-Za-z])(?=[A-Fa-f]*[0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z]))
+  | (?<![0-9A-Za-z])(?P<access>AKIA[0-9A-Z]{12,124})(?![0-9A-Za-z])
+  | (?<![0-9A-Za-z])(?P<account>[A-Z]{2}\d\d(?:\ ?[0-9A-Z]{4}){2,7}(?:\ ?[0-9A-Z]{1,3})?)(?![0-9A-Za-z])
   | (?P<phone>\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d))
+  | (?P<national>(?:\([2-9]\d\d\)\ ?|(?<![\d.-])[2-9]\d\d[.-])[2-9]\d\d[.-]\d{4}(?![\d-]))
   | (?<![\d.])(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?!\.?\d)
-  | (?<!\d)(?P<date>(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4}))(?!\d)
+  | (?<!\d)(?P<date>\d{4}(?P<mark>[-./])\d\d(?P=mark)\d\d|\d\d(?P<sign>[-./])\d\d(?P=sign)\d{4})(?!\d)
   | (?<!\d)(?P<social>\d{3}-\d\d-\d{4})(?![\d-])
   | (?<!\d)(?P<card>\d(?:[ -]?\d){12,18})(?!\d)
 """, re.VERBOSE | re.ASCII)
 
 
 #: Every value holds one of these and lies within a line.
-HINT = re.compile("[0-9@]")
+HINT = re.compile("[0-9@]|AKIA")
 
 
 def permute(value: int, size: int, key: bytes, tweak: str) -> int:
@@ -78,25 +81,58 @@ def luhn(digits: str) -> int:
     return -sum(d // 10 + d % 10 for d in doubled) % 10
 
 
-def _card(text: str, key: bytes) -> str:
+def _card(text: str, key: bytes) -> str | None:
     digits = re.sub(r"\D", "", text)
+    if luhn(digits[:-1]) != int(digits[-1]):
+        return None
     new = _letters(digits[:-1], key, "card", (DIGITS,))
-    new += str((luhn(new) + int(digits[-1]) - luhn(digits[:-1])) % 10)  # as valid as before
-    left = iter(new)
+    left = iter(new + str(luhn(new)))
     return re.sub(r"\d", lambda _: next(left), text)
 
 
+def account_check(country: str, account: str) -> str:
+    """The two check digits of an international bank account number."""
+    return f"{98 - int(''.join(str(int(c, 36)) for c in account + country) + '00') % 97:02}"
+
+
+def is_account(text: str) -> bool:
+    plain = text.replace(" ", "")
+    return len(plain) >= 15 and account_check(plain[:2], plain[4:]) == plain[2:4]
+
+
+def _account(text: str, key: bytes) -> str | None:
+    if not is_account(text):
+        return None
+    plain = text.replace(" ", "")
+    new = _letters(plain[4:], key, f"account {plain[:2]}", (DIGITS, UPPER))
+    left = iter(plain[:2] + account_check(plain[:2], new) + new)
+    return re.sub("[^ ]", lambda _: next(left), text)
+
+
 def _date(text: str, key: bytes) -> str | None:
-    """Another day of 1900 to 2099; None if no day is written so, or one outside."""
-    form = "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[5]}%Y"
+    """Another day of 1900 to 2099; None if no day is written so, or one outside.
+
+    A date with the year last is read day first unless only month first makes a day. The days 1 to
+    12 of the months are permuted among themselves, so that the result is read the same way.
+    """
+    if text[4] in "-./":
+        year, month, day = text[:4], text[5:7], text[8:]
+        form = f"{{0:04}}{text[4]}{{1:02}}{text[4]}{{2:02}}"
+    else:
+        day, month, year = text[:2], text[3:5], text[6:]
+        form = f"{{2:02}}{text[2]}{{1:02}}{text[2]}{{0:04}}"
+        if int(month) > 12:
+            day, month, form = month, day, f"{{1:02}}{text[2]}{{2:02}}{text[2]}{{0:04}}"
     try:
-        day = datetime.datetime.strptime(text, form).toordinal()
+        new = datetime.date(int(year), int(month), int(day))
     except ValueError:
         return None
-    if not FIRST_DAY <= day <= LAST_DAY:
+    if not FIRST_DAY <= new.toordinal() <= LAST_DAY:
         return None
-    new = FIRST_DAY + permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date")
-    return datetime.date.fromordinal(new).strftime(form)
+    while True:
+        new = datetime.date.fromordinal(FIRST_DAY + permute(new.toordinal() - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date"))
+        if (new.day > 12) == (int(day) > 12):
+            return form.format(new.year, new.month, new.day)
 
 
 def _address(text: str, key: bytes) -> str | None:
@@ -120,30 +156,43 @@ def _social(text: str, key: bytes) -> str | None:
 
 
 def _country(phone: str) -> str:
-    return re.match(r"\+\d{1,3}?(?=\D|\d{9,10}$)|\+\d", phone).group()
+    return re.match(r"\+\d{1,3}?(?=\D|\d{9,10}$)|\+\d|", phone).group()
 
 
 def _phone(text: str, key: bytes) -> str:
+    """Another number of the same country; one of country code 1 changes alike with and without that code."""
+    def valid(number: str) -> bool:
+        digits = re.sub(r"\D", "", number)
+        return len(digits) == 10 and digits[0] > "1" and digits[3] > "1"
+
     country = _country(text)
-    return country + _letters(text[len(country):], key, "phone", (DIGITS,))
+    number = new = text[len(country):]
+    while True:
+        new = _letters(new, key, "phone", (DIGITS,))
+        if country not in ("", "+1") or valid(new) == valid(number):
+            return country + new
 
 
 CHANGE: dict[str, Callable[[str, bytes], str | None]] = {
     "email": lambda t, key: _letters(t, key, "email", (DIGITS, LOWER, UPPER)),
     "secret": lambda t, key: _letters(t, key, "secret", (HEX,)) if t == t.lower() else _letters(
         t.lower(), key, "secret", (HEX,)).upper(),
-    "phone": _phone, "address": _address, "date": _date, "social": _social, "card": _card,
+    "access": lambda t, key: "AKIA" + _letters(t[4:], key, "access", (DIGITS, UPPER)),
+    "account": _account, "phone": _phone, "national": _phone, "address": _address, "date": _date, "social": _social, "card": _card,
 }
 
 
 def _own_part(found: re.Match) -> str:
-    """A phone or card number without blank-separated digits after it that are not its own.
+    """A phone, card or account number without blank-separated parts after it that are not its own.
 
     It ends at the first blank where it is complete (a phone number with ten digits after the
     country code, a card number with a right check digit) or where another value
     starts that goes on past the match.
     """
     text = found.group()
+    if found.lastgroup == "account":
+        ends = [len(text), *(blank.start() for blank in reversed(list(re.finditer(" ", text))))]
+        return next((text[:end] for end in ends if is_account(text[:end])), text[:4])
     for blank in re.finditer(" ", text) if found.lastgroup in ("phone", "card") else ():
         own = text[:blank.start()]
         if found.lastgroup == "phone":
@@ -182,14 +231,15 @@ def pseudonymize_text(text: str, key: bytes) -> tuple[str, int]:
 def pseudonymize_documents(docs: DataFrame, key: str, text_col: str = "text", count_col: str = "n_replaced") -> DataFrame:
     """Documents with their text changed and ``count_col`` added (an input column of that name is replaced).
 
-    Covers the local part of e-mail addresses, long hexadecimal secrets, phone
-    numbers with a country code, IPv4 addresses, dates of 1900 to 2099, social
-    security numbers and numbers of 13 to 19 digits. Things that only look alike,
-    such as an address with a part over 255, stay. Null texts stay null; other
+    Covers the local part of e-mail addresses, long hexadecimal secrets, access keys,
+    phone numbers with a country code or in North American form, IPv4 addresses, dates of
+    1900 to 2099, social security numbers, and card and bank account numbers with right
+    check digits. Things that only look alike, such as an address with a part over 255 or
+    a long number with a wrong check digit, stay. Texts are changed whole, line by line. Null texts stay null; other
     columns pass through; repeated rows change alike; an empty table stays empty.
     """
     docs = docs.drop(count_col)
-    place, secret = docs.columns.index(text_col), key.encode()
+    place, secret = docs.columns.index(text_col), hashlib.blake2b(key.encode()).digest()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,7 +4,8 @@ A logistic regression over hashed words gives each document's own evidence.
 Grouped sums of it give every host and every path on it a posterior mean that is
 shrunk towards the level above, the more so the fewer documents there are; how
 strongly follows from how much hosts and paths differ (empirical Bayes). A
-document's final odds are its own, times how its path's odds differ from all.
+document's final odds are its own, times how its path's odds, taken without the
+document, differ from all.
 """
 
 from __future__ import annotations
@@ -105,7 +106,8 @@ def rate_documents(docs: DataFrame, labels: DataFrame, host: Column, path: Colum
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``evidence``, ``host_quality``, ``path_quality``, ``quality`` (0 to 1) and ``kept`` for every document.
 
-    ``good`` says of a row of ``labels`` whether its document is wanted. Null hosts
+    The qualities of a document's host and path leave out its own evidence. ``good`` says of a row
+    of ``labels`` whether its document is wanted. Texts are read whole. Null hosts
     and paths are sites of their own; null and empty texts have only the constant
     and their site as evidence; repeated rows are rated each; other columns are
     ignored; without labels all evidence is one half; an empty table gives no rows.
@@ -130,22 +132,23 @@ def rate_documents(docs: DataFrame, labels: DataFrame, host: Column, path: Colum
     narrow = docs.select(F.col(id_col).alias("id"), host.cast("string").alias("host"), path.cast("string").alias("path"),
                          F.col(text_col).alias("text"))
     each = keep(narrow.mapInArrow(judge, narrow.select("id", "host", "path", F.lit(0.0).alias("evidence")).schema), "evidence")
-    paths = each.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("evidence").alias("total"),
-                                             F.sum(F.col("evidence") ** 2).alias("squares"))
-    paths = keep(paths, "paths")
+    paths = keep(each.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("evidence").alias("total"),
+                                                  F.sum(F.col("evidence") ** 2).alias("squares")), "paths")
     hosts = paths.groupBy("host").agg(*[F.sum(c).alias(c) for c in ("n", "total", "squares")])
     mean = paths.agg(F.sum("total") / F.sum("n")).first()[0]
     mean = F.lit(0.5 if mean is None else float(mean))
-    shrunk = hosts.select(F.col("host").alias("_host"), _shrunk(F.col("total"), F.col("n"), mean, _strength(
-        hosts, mean)).alias("host_quality"))
-    sites = paths.join(shrunk, F.col("host").eqNullSafe(F.col("_host")))
-    sites = sites.select(F.col("host").alias("_host"), F.col("path").alias("_path"), "host_quality", _shrunk(
-        F.col("total"), F.col("n"), F.col("host_quality"), _strength(paths, mean)).alias("path_quality"))
+    sites = paths.join(hosts.select(F.col("host").alias("_host"), F.col("n").alias("host_n"), F.col("total").alias("host_total")),
+                       F.col("host").eqNullSafe(F.col("_host")))
+    between_hosts, between_paths = _strength(hosts, mean), _strength(sites, F.col("host_total") / F.col("host_n"))
+    sites = sites.select("_host", F.col("path").alias("_path"), "n", "total", "host_n", "host_total")
 
     def odds(p: Column) -> Column:
         return F.log(p / (1 - p))
 
-    found = each.join(sites, F.col("host").eqNullSafe(F.col("_host")) & F.col("path").eqNullSafe(F.col("_path")))
+    own = F.col("evidence")
+    found = each.join(sites, F.col("host").eqNullSafe(F.col("_host")) & F.col("path").eqNullSafe(F.col("_path"))).withColumn(
+        "host_quality", _shrunk(F.col("host_total") - own, F.col("host_n") - 1, mean, between_hosts)).withColumn(
+        "path_quality", _shrunk(F.col("total") - own, F.col("n") - 1, F.col("host_quality"), between_paths))
     total = odds(F.col("evidence")) + odds(F.col("path_quality")) - odds(mean)
     return found.select(F.col("id").alias(id_col), "evidence", "host_quality", "path_quality", (
         1 / (1 + F.exp(-total))).alias("quality"), (total >= 0).alias("kept"))
