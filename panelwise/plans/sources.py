@@ -46,7 +46,7 @@ def latest_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INGEST_EVICTION_FILINGS_SQL = """SELECT filing_id, arg_max_null(nta_code, ingested_at) AS nta_code,
   arg_max_null(filed_at, ingested_at) AS filed_at, arg_max_null(residential, ingested_at) AS residential,
-  lower(trim(arg_max_null(filing_status, ingested_at))) AS filing_status,
+  lower(trim(arg_max_null(filing_status, ingested_at), ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))) AS filing_status,
   arg_max_null(premises_address, ingested_at) AS premises_address, max(ingested_at) AS ingested_at
 FROM eviction_filings GROUP BY filing_id"""
 
