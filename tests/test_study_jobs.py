@@ -99,3 +99,17 @@ def test_concurrent_jobs_keep_keys_and_raise(spark):
 
     with pytest.raises(ValueError, match="made-up failure"):
         run_concurrently({"ok": lambda: 1, "bad": broken})
+
+
+def test_forest_scores_need_no_other_model(spark, small_dir, monkeypatch):
+    fitted, estimator = [], modeling.estimator
+    monkeypatch.setattr(modeling, "estimator", lambda name, *args, **kw: fitted.append(name) or estimator(name, *args, **kw))
+    folder = small_dir + "/."       # another spelling of the folder, so that nothing is kept from earlier tests
+    assert [r["model"] for r in modeling.train_random_forest(spark, folder).collect()] == [modeling.FOREST]
+    assert fitted == [modeling.FOREST]
+
+
+def test_model_rows_are_spread_over_all_cores():
+    assert modeling._partitions(9_000, cores=12) == 1
+    assert modeling._partitions(190_000, cores=12) == 12
+    assert modeling._partitions(6_000_000, cores=12) == 30
