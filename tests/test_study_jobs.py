@@ -113,3 +113,16 @@ def test_model_rows_are_spread_over_all_cores():
     assert modeling._partitions(9_000, cores=12) == 1
     assert modeling._partitions(190_000, cores=12) == 12
     assert modeling._partitions(6_000_000, cores=12) == 30
+
+
+def test_tables_of_one_study_share_refits_and_seeds(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(modeling, "best_model_name", lambda *args, **kwargs: modeling.LINEAR)
+    first = modeling.feature_group_ablation(spark, small_dir).collect(), modeling.panel_backtest(spark, small_dir).count()
+
+    def again(*args, **kwargs):
+        raise AssertionError("computed a second time")
+
+    monkeypatch.setattr(modeling, "estimator", again)
+    monkeypatch.setattr(modeling, "group_medians", again)
+    assert first[0] and modeling.feature_group_ablation(spark, small_dir).collect() == first[0]
+    assert first[1] and modeling.backtest_accuracy(spark, small_dir).agg(F.sum("n")).first()[0] == first[1]
